@@ -154,3 +154,45 @@ def discover_codes_job(spark, data_dir: str) -> DataFrame:
     listings = tables.distinct_listings(spark, data_dir)
     return discover_codes(listings, {"color": COLOR_COLS, "breed": ["Breed1", "Breed2"]}).select(
         "code_group", F.col("code").cast("int"), "listings")
+
+
+# Encoders in DuckDB SQL over the raw tables, for comparison in tests.
+ONE_HOT_CODES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM listings),
+u AS (SELECT PetID, column_name, v FROM (UNPIVOT (SELECT PetID, Type, Gender, Vaccinated, Dewormed, Sterilized,
+        Health, MaturitySize, FurLength FROM l)
+      ON Type, Gender, Vaccinated, Dewormed, Sterilized, Health, MaturitySize, FurLength
+      INTO NAME column_name VALUE v))
+SELECT l.PetID, c.column_name,
+  CASE WHEN (c.column_name = 'Type' AND l.Type = 1)
+         OR (c.column_name IN ('Gender', 'Vaccinated', 'Dewormed', 'Sterilized') AND u.v IN (1, 2))
+         OR (c.column_name = 'Health' AND u.v IN (0, 2, 3))
+         OR (c.column_name = 'MaturitySize' AND u.v IN (0, 1, 2, 3))
+         OR (c.column_name = 'FurLength' AND u.v IN (0, 1, 2))
+       THEN c.column_name || '_' || CAST(u.v AS VARCHAR) END AS indicator
+FROM l CROSS JOIN (SELECT unnest(['Type', 'Gender', 'Vaccinated', 'Dewormed', 'Sterilized', 'Health',
+                                  'MaturitySize', 'FurLength']) AS column_name) c
+LEFT JOIN u ON u.PetID = l.PetID AND u.column_name = c.column_name
+"""
+
+COLOR_MULTI_HOT_SQL = """
+WITH l AS (SELECT DISTINCT PetID, Color1, Color2, Color3 FROM listings)
+SELECT l.PetID, c.ColorID,
+  CASE WHEN c.ColorID IN (l.Color1, l.Color2, l.Color3) THEN 1.0 ELSE 0.0 END AS present
+FROM l CROSS JOIN color_labels c
+"""
+
+BREED_MULTI_HOT_SQL = """
+WITH l AS (SELECT DISTINCT PetID, Breed1, Breed2 FROM listings WHERE split = 'train')
+SELECT DISTINCT l.PetID, b.BreedID FROM l JOIN breed_labels b ON b.BreedID = l.Breed1 OR b.BreedID = l.Breed2
+"""
+
+DISCOVER_CODES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM listings),
+u AS (SELECT DISTINCT 'color' AS code_group, PetID, v AS code FROM
+        (SELECT PetID, unnest([Color1, Color2, Color3]) AS v FROM l)
+      UNION ALL
+      SELECT DISTINCT 'breed', PetID, v FROM (SELECT PetID, unnest([Breed1, Breed2]) AS v FROM l))
+SELECT code_group, CAST(code AS INTEGER) AS code, CAST(count(*) AS BIGINT) AS listings
+FROM u WHERE code IS NOT NULL AND code <> 0 GROUP BY code_group, code
+"""

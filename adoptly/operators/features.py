@@ -121,3 +121,30 @@ def align_embeddings_job(spark: SparkSession, data_dir: str, species: int | None
     """Every distinct listing with its stored image vector or a zero vector."""
     listings = tables.distinct_listings(spark, data_dir)
     return align_embeddings(listings, embeddings_for_backbone(spark, data_dir), species=species)
+
+
+def _base_features_sql() -> str:
+    from adoptly.operators.documents import ANNOTATION_FEATURES_SQL, SENTIMENT_FEATURES_SQL
+    states = [s for s in range(41320, 41335)]
+    names = base_feature_names(states)
+    exprs = [f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC_COLS]
+    for col, values in one_hot_domains(states).items():
+        for v in values:
+            if v != ONE_HOT_DROPPED.get(col):
+                exprs.append(f"CASE WHEN {col} = {v} THEN 1.0 ELSE 0.0 END AS {col}_{v}")
+    exprs += [f"CASE WHEN {v} IN (Color1, Color2, Color3) THEN 1.0 ELSE 0.0 END AS Color_{v}"
+              for v in COLOR_VOCABULARY]
+    return (f"WITH l AS (SELECT DISTINCT * FROM listings), r AS (SELECT PetID, {', '.join(exprs)} FROM l), "
+            f"s AS ({SENTIMENT_FEATURES_SQL}), a AS ({ANNOTATION_FEATURES_SQL}) "
+            f"SELECT PetID, {', '.join(names)} FROM r JOIN s USING (PetID) JOIN a USING (PetID)")
+
+
+# The 58 base features in DuckDB SQL (state ids 41320-41334), for comparison in tests.
+BASE_FEATURES_SQL = _base_features_sql()
+
+ALIGN_EMBEDDINGS_SQL = """
+WITH l AS (SELECT DISTINCT PetID, split FROM listings)
+SELECT l.PetID, l.split, e.embedding IS NOT NULL AS has_vector,
+  coalesce(e.embedding, CAST(list_transform(range(1280), lambda i: 0.0) AS FLOAT[])) AS embedding
+FROM l LEFT JOIN listing_embeddings e ON e.PetID = l.PetID AND e.split = l.split
+"""

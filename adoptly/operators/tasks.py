@@ -79,3 +79,15 @@ def mode_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of the six modes, relabelled to class positions."""
     listings = tables.labelled_train_listings(spark, data_dir)
     return mode_rows(listings).select("mode", "PetID", "AdoptionSpeed", "label")
+
+
+# Mode rows in DuckDB SQL, for comparison in tests.
+MODE_TRAINING_ROWS_SQL = """
+WITH t AS (SELECT DISTINCT PetID, Type, AdoptionSpeed FROM listings
+           WHERE split = 'train' AND AdoptionSpeed IS NOT NULL),
+m AS (SELECT * FROM (VALUES ('all_multiclass', NULL, [0, 1, 2, 3, 4]), ('all_4class', NULL, [1, 2, 3, 4]),
+        ('dogs_extreme', 1, [0, 4]), ('dogs_month_vs_100', 1, [2, 4]), ('dogs_adjacent', 1, [2, 3]),
+        ('cats_month_vs_100', 2, [2, 4])) AS m(mode, species, classes))
+SELECT m.mode, t.PetID, t.AdoptionSpeed, CAST(list_position(m.classes, t.AdoptionSpeed) - 1 AS INTEGER) AS label
+FROM t JOIN m ON list_contains(m.classes, t.AdoptionSpeed) AND (m.species IS NULL OR t.Type = m.species)
+"""

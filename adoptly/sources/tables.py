@@ -151,3 +151,7 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clean_listings(listings: DataFrame, path: str) -> None:
     """Publish the clean listing table as Parquet, partitioned by split."""
     dedupe_listings(listings).write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+# The clean listing table in DuckDB SQL, for comparison in tests.
+LOAD_LISTINGS_SQL = "SELECT DISTINCT " + ", ".join(LISTING_COLUMNS) + " FROM listings"

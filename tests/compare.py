@@ -1,5 +1,6 @@
 """Comparison of a Spark result with a DuckDB query over the same Parquet tables."""
 
+import decimal
 import math
 import os
 
@@ -18,6 +19,8 @@ def duck(data_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (list, tuple)):

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adoptly.operators import documents, encode
+from adoptly.operators import documents, encode, tasks
 from adoptly.presets import (
-    ANNOTATION_COLS, COLOR_COLS, EMBEDDING_DIM, NUMERIC_COLS, ONE_HOT_DOMAINS, ONE_HOT_DROPPED,
+    MODES, ANNOTATION_COLS, COLOR_COLS, EMBEDDING_DIM, NUMERIC_COLS, ONE_HOT_DOMAINS, ONE_HOT_DROPPED,
     ONE_HOT_ORDER, SENTIMENT_COLS,
 )
 from adoptly.sources import tables
@@ -80,6 +80,25 @@ def base_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return base_features_from_tables(spark, data_dir).drop("split")
 
 
+def mode_features(spark: SparkSession, data_dir: str, mode_name: str) -> DataFrame:
+    """Base features of one mode's training rows with the relabelled class.
+
+    Single-species modes drop ``Type_1``, which is constant there.
+    """
+    mode = MODES[mode_name]
+    listings = tasks.single_mode_rows(tables.labelled_train_listings(spark, data_dir), mode)
+    feats = base_features(listings, tables.read_table(spark, data_dir, "sentiment_files"),
+                          tables.read_table(spark, data_dir, "metadata_files"), state_ids(spark, data_dir))
+    labels = listings.select("split", "PetID", "label")
+    names = base_feature_names(state_ids(spark, data_dir), single_species=mode.species is not None)
+    return feats.join(labels, ["split", "PetID"]).select("PetID", *names, "label")
+
+
+def dogs_month_vs_100_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready features of dogs adopted within 8-30 days (label 0) or after 100 days (label 1)."""
+    return mode_features(spark, data_dir, "dogs_month_vs_100")
+
+
 def unique_embeddings(embeddings: DataFrame, key: tuple[str, ...] = ("PetID", "split")) -> DataFrame:
     """Stored vectors keyed by (PetID, split); a second vector for a key fails the job.
 

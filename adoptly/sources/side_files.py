@@ -56,17 +56,19 @@ INDEXED_JSON_NAME = r"^(.+)-([0-9]+)\.json$"
 INDEXED_PHOTO_NAME = r"^(.+)-([0-9]+)\.jpg$"
 
 
-def entity_name(file_name: Column = F.col("file_name")) -> tuple[Column, Column]:
+def entity_name(file_name: Column | None = None) -> tuple[Column, Column]:
     """(PetID, name_ok) of a '{PetID}.json' file."""
+    file_name = F.col("file_name") if file_name is None else file_name
     ok = file_name.rlike(ENTITY_NAME)
     pet = F.when(ok, F.regexp_extract(file_name, ENTITY_NAME, 1))
     return pet, ok
 
 
-def indexed_name(pattern: str, file_name: Column = F.col("file_name")) -> tuple[Column, Column, Column]:
+def indexed_name(pattern: str, file_name: Column | None = None) -> tuple[Column, Column, Column]:
     """(PetID, idx, name_ok) of a '{PetID}-{n}.ext' file; n must be a positive integer."""
+    file_name = F.col("file_name") if file_name is None else file_name
     matched = file_name.rlike(pattern)
-    idx = F.expr(f"try_cast(regexp_extract(file_name, '{pattern}', 2) as int)")
+    idx = F.regexp_extract(file_name, pattern, 2).try_cast("int")
     ok = matched & idx.isNotNull() & (idx > 0)
     pet = F.when(ok, F.regexp_extract(file_name, pattern, 1))
     return pet, F.when(ok, idx), ok

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,6 +104,34 @@ def _block_counts(df: DataFrame, group: list[str], block_rows: int) -> DataFrame
     return F.broadcast(counts.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")))
 
 
+def exact_block_distances(qx: np.ndarray, cx: np.ndarray, k: int, self_pairs: np.ndarray) -> np.ndarray:
+    """q x c Euclidean distances, exact wherever they can reach a row's top k.
+
+    The norm expansion |q|^2 + |c|^2 - 2 q.c needs one q x c matrix, but its
+    rounding could reorder tied distances. Every pair within rounding reach
+    of a row's k-th smallest value is therefore recomputed from the
+    differences; the rest are left at the expansion (or inf for self pairs).
+    """
+    qn, cn = (qx * qx).sum(axis=1), (cx * cx).sum(axis=1)
+    sq = np.maximum(qn[:, None] + cn[None, :] - 2.0 * (qx @ cx.T), 0.0)
+    sq[self_pairs] = np.inf
+    kk = min(k, sq.shape[1]) - 1
+    kth = np.partition(sq, kk, axis=1)[:, kk]
+    tol = 1e-9 * (qn[:, None] + cn[None, :]) + 1e-12
+    rows, cols = np.nonzero((sq <= kth[:, None] + tol) & ~self_pairs)
+    for start in range(0, len(rows), 65536):
+        r, c = rows[start:start + 65536], cols[start:start + 65536]
+        d = qx[r] - cx[c]
+        sq[r, c] = (d * d).sum(axis=1)
+    return np.sqrt(sq)
+
+
+def _pandas_dtype(dt: T.DataType) -> str:
+    """Pandas dtype of an empty result column, so Arrow sees the declared type."""
+    return {T.IntegerType: "int32", T.LongType: "int64", T.DoubleType: "float64",
+            T.FloatType: "float32"}.get(type(dt), "object")
+
+
 def nearest_neighbors(df: DataFrame, id_col: str, vec: str, group: Sequence[str], k: int,
                       block_rows: int = NEIGHBOR_BLOCK_ROWS) -> DataFrame:
     """(group..., id, rank, neighbor, distance): the k nearest other rows of the same group.
@@ -121,22 +149,22 @@ def nearest_neighbors(df: DataFrame, id_col: str, vec: str, group: Sequence[str]
         "_blk", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
     query = base.select(*group, F.col("_blk").alias("_qb"),
                         F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_cb"), "_id", "_x")
-    cand = base.select(*group, F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_qb"),
-                       F.col("_blk").alias("_cb"), "_id", "_x")
+    # The candidate side gets its own column names, so the cogroup is not an ambiguous self-join.
+    cand = base.select(*[F.col(g).alias(f"_c_{g}") for g in group],
+                       F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_c_qb"),
+                       F.col("_blk").alias("_c_cb"), F.col("_id").alias("_cid"), F.col("_x").alias("_cx"))
     keys = [*group, "_qb", "_cb"]
+    cand_keys = [f"_c_{g}" for g in group] + ["_c_qb", "_c_cb"]
     out_schema = T.StructType([*[base.schema[g] for g in group],
                                T.StructField("_id", T.StringType()), T.StructField("neighbor", T.StringType()),
                                T.StructField("distance", T.DoubleType())])
 
     def local_top_k(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        qx, cx = np.stack(q["_x"].to_numpy()), np.stack(c["_x"].to_numpy())
-        # |q - c|^2 = |q|^2 + |c|^2 - 2 q.c keeps memory at one q x c matrix.
-        sq = (qx * qx).sum(axis=1)[:, None] + (cx * cx).sum(axis=1)[None, :] - 2.0 * qx @ cx.T
-        dist = np.sqrt(np.maximum(sq, 0.0))
-        qid, cid = q["_id"].to_numpy(), c["_id"].to_numpy()
-        dist[qid[:, None] == cid[None, :]] = np.inf
+            return pd.DataFrame({f.name: pd.Series([], dtype=_pandas_dtype(f.dataType)) for f in out_schema.fields})
+        qx, cx = np.stack(q["_x"].to_numpy()), np.stack(c["_cx"].to_numpy())
+        qid, cid = q["_id"].to_numpy(), c["_cid"].to_numpy()
+        dist = exact_block_distances(qx, cx, k, qid[:, None] == cid[None, :])
         order = np.lexsort((np.broadcast_to(cid, dist.shape), dist), axis=1)[:, :k]
         rows = np.repeat(np.arange(len(q)), order.shape[1])
         cols = order.ravel()
@@ -146,7 +174,7 @@ def nearest_neighbors(df: DataFrame, id_col: str, vec: str, group: Sequence[str]
         res.update({"_id": qid[rows][keep], "neighbor": cid[cols][keep], "distance": d[keep]})
         return pd.DataFrame(res)
 
-    local = query.groupBy(*keys).cogroup(cand.groupBy(*keys)).applyInPandas(local_top_k, out_schema)
+    local = query.groupBy(*keys).cogroup(cand.groupBy(*cand_keys)).applyInPandas(local_top_k, out_schema)
     w = Window.partitionBy(*group, "_id").orderBy("distance", "neighbor")
     return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(*group, F.col("_id").alias(id_col), F.col("rank").cast("int"), "neighbor", "distance"))
@@ -232,3 +260,109 @@ def smote_summary(oversampled: DataFrame, label: str) -> DataFrame:
         F.count(F.lit(1)).alias("total")).select(F.col(label).cast("int").alias("label"), "original",
                                                    "synthetic", "total")
 
+
+
+# ---- jobs over the listing tables ----
+
+NEIGHBOR_POINT_COLS = ["Age", "Fee", "Quantity", "PhotoAmt"]
+
+
+def _mode_rows(spark: SparkSession, data_dir: str, modes: Sequence[str] | None = None) -> DataFrame:
+    from adoptly.operators import tasks
+    from adoptly.sources import tables
+
+    return tasks.mode_rows(tables.labelled_train_listings(spark, data_dir), modes)
+
+
+def stratified_folds_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Every mode's training rows dealt into k folds, balanced within each class."""
+    rows = _mode_rows(spark, data_dir).select("mode", "PetID", "label")
+    return stratified_folds(rows, "PetID", "label", ["mode"], k, seed).select("mode", "PetID", "label", "fold")
+
+
+def balanced_class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balanced_weights(_mode_rows(spark, data_dir), "label", ["mode"]).select(
+        "mode", "label", F.col("listings").cast("long"), "weight")
+
+
+def custom_class_weights_job(spark: SparkSession, data_dir: str, w0: float = 5.0) -> DataFrame:
+    """Relabelled class 0 of each multiclass mode weighted w0, the rest 1.0."""
+    from adoptly.presets import MULTICLASS_MODES
+
+    rows = _mode_rows(spark, data_dir, MULTICLASS_MODES)
+    classes = rows.groupBy("mode", "label").agg(F.min("AdoptionSpeed").alias("AdoptionSpeed"))
+    weights = custom_weights(rows, "label", w0, ["mode"]).select("mode", "label", "weight")
+    return classes.join(weights, ["mode", "label"]).select("mode", "label", "AdoptionSpeed", "weight")
+
+
+def binary_unbalance_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from adoptly.presets import BINARY_MODES
+
+    return binary_unbalance_weights(_mode_rows(spark, data_dir, BINARY_MODES), "label", ["mode"]).select(
+        "mode", "label", F.col("listings").cast("long"), "weight")
+
+
+def same_class_neighbors_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k nearest same-class listings of each all_multiclass row over (Age, Fee, Quantity, PhotoAmt)."""
+    rows = _mode_rows(spark, data_dir, ["all_multiclass"])
+    points = rows.select("PetID", "label", F.array(*[F.col(c).cast("double") for c in NEIGHBOR_POINT_COLS])
+                         .alias("point"))
+    return nearest_neighbors(points, "PetID", "point", ["label"], k).select("PetID", "rank", "neighbor", "distance")
+
+
+def oversampled_features(spark: SparkSession, data_dir: str, mode: str = "all_multiclass",
+                         seed: int = 42) -> DataFrame:
+    """A mode's base feature rows plus SMOTE rows: (PetID, label, features, synthetic)."""
+    from adoptly.operators import features
+
+    feats = features.mode_features(spark, data_dir, mode)
+    names = [c for c in feats.columns if c not in ("PetID", "label")]
+    rows = feats.select("PetID", "label", F.array(*[F.col(c) for c in names]).alias("features"))
+    return smote(rows, "PetID", "features", "label", seed)
+
+
+def smote_oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class of all_multiclass: original, synthetic and total rows after SMOTE."""
+    return smote_summary(oversampled_features(spark, data_dir), "label")
+
+
+_MODE_ROWS_SQL = """(SELECT m.mode, t.PetID, t.AdoptionSpeed, CAST(list_position(m.classes, t.AdoptionSpeed) - 1 AS INTEGER) AS label,
+   t.Age, t.Fee, t.Quantity, t.PhotoAmt
+ FROM (SELECT DISTINCT * FROM listings WHERE split = 'train' AND AdoptionSpeed IS NOT NULL) t
+ JOIN (VALUES ('all_multiclass', NULL, [0, 1, 2, 3, 4]), ('all_4class', NULL, [1, 2, 3, 4]),
+        ('dogs_extreme', 1, [0, 4]), ('dogs_month_vs_100', 1, [2, 4]), ('dogs_adjacent', 1, [2, 3]),
+        ('cats_month_vs_100', 2, [2, 4])) AS m(mode, species, classes)
+   ON list_contains(m.classes, t.AdoptionSpeed) AND (m.species IS NULL OR t.Type = m.species))"""
+
+# Class weights in DuckDB SQL, for comparison in tests.
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH c AS (SELECT mode, label, CAST(count(*) AS BIGINT) AS listings FROM {_MODE_ROWS_SQL} GROUP BY mode, label)
+SELECT mode, label, listings,
+  sum(listings) OVER (PARTITION BY mode) / (count(*) OVER (PARTITION BY mode) * listings) AS weight FROM c
+"""
+
+CUSTOM_CLASS_WEIGHTS_SQL = f"""
+SELECT mode, label, min(AdoptionSpeed) AS AdoptionSpeed, CASE WHEN label = 0 THEN 5.0 ELSE 1.0 END AS weight
+FROM {_MODE_ROWS_SQL} WHERE mode IN ('all_multiclass', 'all_4class') GROUP BY mode, label
+"""
+
+BINARY_UNBALANCE_WEIGHTS_SQL = f"""
+WITH c AS (SELECT mode, label, CAST(count(*) AS BIGINT) AS listings FROM {_MODE_ROWS_SQL}
+           WHERE mode NOT IN ('all_multiclass', 'all_4class') GROUP BY mode, label),
+w AS (SELECT *, max(listings) OVER (PARTITION BY mode) AS mx, min(listings) OVER (PARTITION BY mode) AS mn,
+        count(*) OVER (PARTITION BY mode) AS k FROM c)
+SELECT mode, label, listings,
+  CASE WHEN k = 2 AND (listings < mx OR (mx = mn AND label = 1)) THEN mx / listings ELSE 1.0 END AS weight FROM w
+"""
+
+# Brute-force neighbours in DuckDB SQL: every same-class pair, ranked.
+SAME_CLASS_NEIGHBORS_SQL = f"""
+WITH r AS (SELECT PetID, label, CAST(Age AS DOUBLE) AS a, CAST(Fee AS DOUBLE) AS f, CAST(Quantity AS DOUBLE) AS q,
+             CAST(PhotoAmt AS DOUBLE) AS p FROM {_MODE_ROWS_SQL} WHERE mode = 'all_multiclass'),
+d AS (SELECT x.PetID, y.PetID AS neighbor,
+        sqrt((x.a - y.a) * (x.a - y.a) + (x.f - y.f) * (x.f - y.f) + (x.q - y.q) * (x.q - y.q)
+             + (x.p - y.p) * (x.p - y.p)) AS distance
+      FROM r x JOIN r y ON x.label = y.label AND x.PetID <> y.PetID),
+k AS (SELECT *, row_number() OVER (PARTITION BY PetID ORDER BY distance, neighbor) AS rank FROM d)
+SELECT PetID, CAST(rank AS INTEGER) AS rank, neighbor, distance FROM k WHERE rank <= 5
+"""

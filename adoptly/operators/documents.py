@@ -59,26 +59,30 @@ def annotation_documents(files: DataFrame) -> DataFrame:
     return docs.where(F.col("doc").isNotNull())
 
 
-def annotation_image_sums(docs: DataFrame) -> DataFrame:
-    """Per image: label-score count, sum and max, first colour and first crop hint."""
-    labels = F.filter(F.coalesce(F.col("doc.labelAnnotations"), F.array()), lambda x: x["score"].isNotNull())
-    colors = F.col("doc.imagePropertiesAnnotation.dominantColors.colors")
-    hints = F.col("doc.cropHintsAnnotation.cropHints")
+def image_sum_columns(doc: str = "doc") -> dict:
+    """Per-image partial sums of an annotation document column, by name."""
+    labels = F.filter(F.coalesce(F.col(f"{doc}.labelAnnotations"), F.array()), lambda x: x["score"].isNotNull())
+    colors = F.col(f"{doc}.imagePropertiesAnnotation.dominantColors.colors")
+    hints = F.col(f"{doc}.cropHintsAnnotation.cropHints")
     has_color = F.coalesce(F.size(colors) > 0, F.lit(False))
     has_hint = F.coalesce(F.size(hints) > 0, F.lit(False))
     first = F.get(colors, 0)
-    return docs.select(
-        "split", "PetID",
-        F.size(labels).alias("n_labels"),
-        F.aggregate(labels, F.lit(0.0), lambda acc, x: acc + x["score"]).alias("sum_labels"),
-        F.array_max(F.transform(labels, lambda x: x["score"])).alias("max_label"),
-        has_color.alias("has_color"),
-        F.when(has_color, F.coalesce(first["color"]["red"], F.lit(0.0))).alias("red"),
-        F.when(has_color, F.coalesce(first["color"]["green"], F.lit(0.0))).alias("green"),
-        F.when(has_color, F.coalesce(first["color"]["blue"], F.lit(0.0))).alias("blue"),
-        F.when(has_color, F.coalesce(first["pixelFraction"], F.lit(0.0))).alias("frac"),
-        F.when(has_hint, F.coalesce(F.get(hints, 0)["confidence"], F.lit(0.0))).alias("crop"),
-    )
+    return {
+        "n_labels": F.size(labels),
+        "sum_labels": F.aggregate(labels, F.lit(0.0), lambda acc, x: acc + x["score"]),
+        "max_label": F.array_max(F.transform(labels, lambda x: x["score"])),
+        "has_color": has_color,
+        "red": F.when(has_color, F.coalesce(first["color"]["red"], F.lit(0.0))),
+        "green": F.when(has_color, F.coalesce(first["color"]["green"], F.lit(0.0))),
+        "blue": F.when(has_color, F.coalesce(first["color"]["blue"], F.lit(0.0))),
+        "frac": F.when(has_color, F.coalesce(first["pixelFraction"], F.lit(0.0))),
+        "crop": F.when(has_hint, F.coalesce(F.get(hints, 0)["confidence"], F.lit(0.0))),
+    }
+
+
+def annotation_image_sums(docs: DataFrame) -> DataFrame:
+    """Per image: label-score count, sum and max, first colour and first crop hint."""
+    return docs.select("split", "PetID", *[c.alias(name) for name, c in image_sum_columns().items()])
 
 
 def pool_annotations(images: DataFrame) -> DataFrame:

@@ -151,6 +151,14 @@ def table_folder(spark: SparkSession, mode: str, split: str, backbone: str, k: i
     return storage_path(spark, "features", f"mode={mode}", f"backbone={backbone}", f"k={k}", f"split={split}")
 
 
+def breed_pca_folder(spark: SparkSession, mode: str) -> str:
+    return storage_path(spark, "features", f"mode={mode}", "breed_pca")
+
+
+def load_breed_pca(spark: SparkSession, mode: str) -> PipelineModel:
+    return PipelineModel.load(breed_pca_folder(spark, mode))
+
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("mode", T.StringType()), T.StructField("split", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("columns", T.IntegerType()),
@@ -177,6 +185,8 @@ def write_feature_tables(spark: SparkSession, data_dir: str, modes: list[str] |
             return
         ft = build_mode_tables(spark, data_dir, mode, embedding_k, backbone if embedding_k > 0 else None,
                                base_all=base_all)
+        # The fitted transforms are kept beside the tables, for scoring new listings later.
+        ft.breed_model.write().overwrite().save(breed_pca_folder(spark, mode))
         for split in splits:
             (ft.train if split == "train" else ft.test).write.mode("overwrite").parquet(paths[(mode, split)])
 

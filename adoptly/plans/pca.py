@@ -70,6 +70,11 @@ def project(model: PipelineModel, df: DataFrame, vec: str, out: str = "scores")
     return scored.drop("_centred", "_raw_scores")
 
 
+def project_stream(model: PipelineModel, df: DataFrame, vec: str) -> DataFrame:
+    """:func:`project` for streaming input, whose width is fixed by the vocabulary that built it."""
+    return model.transform(df).drop("_centred", "_raw_scores")
+
+
 def long_scores(df: DataFrame, id_col: str, scores: str, first: int) -> DataFrame:
     """(id, component, score) with components numbered from ``first``."""
     return df.select(id_col, F.posexplode(vector_to_array(scores)).alias("_pos", "score")).select(

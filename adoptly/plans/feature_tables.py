@@ -33,6 +33,7 @@ from adoptly.sources import tables
 
 
 MAX_CONCURRENT_BUILDS = 6
+MAX_CONCURRENT_EMBEDDING_BUILDS = 1
 
 
 @dataclass
@@ -190,8 +191,10 @@ def write_feature_tables(spark: SparkSession, data_dir: str, modes: list[str] |
         for split in splits:
             (ft.train if split == "train" else ft.test).write.mode("overwrite").parquet(paths[(mode, split)])
 
-    # Modes are independent Spark jobs; submitting them together keeps the cluster busy.
-    with ThreadPoolExecutor(max_workers=min(len(modes), MAX_CONCURRENT_BUILDS)) as pool:
+    # Modes are independent Spark jobs; submitting them together keeps the cluster busy. Each
+    # embedding PCA aggregates a d x d covariance per task, so fewer of those run at once.
+    workers = MAX_CONCURRENT_BUILDS if embedding_k == 0 else MAX_CONCURRENT_EMBEDDING_BUILDS
+    with ThreadPoolExecutor(max_workers=min(len(modes), workers)) as pool:
         list(pool.map(build, modes))
     results = []
     for mode in modes:

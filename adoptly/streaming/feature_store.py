@@ -12,7 +12,6 @@ gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adoptly.session import finished, path_exists
 

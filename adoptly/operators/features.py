@@ -87,8 +87,11 @@ def mode_features(spark: SparkSession, data_dir: str, mode_name: str) -> DataFra
     """
     mode = MODES[mode_name]
     listings = tasks.single_mode_rows(tables.labelled_train_listings(spark, data_dir), mode)
-    feats = base_features(listings, tables.read_table(spark, data_dir, "sentiment_files"),
-                          tables.read_table(spark, data_dir, "metadata_files"), state_ids(spark, data_dir))
+    # Only training rows are used, so the side-file scans get the split filter too; the
+    # optimizer cannot carry it across the aggregates that build the side blocks.
+    sent, meta = (tables.read_table(spark, data_dir, t).where(F.col("split") == "train")
+                  for t in ("sentiment_files", "metadata_files"))
+    feats = base_features(listings, sent, meta, state_ids(spark, data_dir))
     labels = listings.select("split", "PetID", "label")
     names = base_feature_names(state_ids(spark, data_dir), single_species=mode.species is not None)
     return feats.join(labels, ["split", "PetID"]).select("PetID", *names, "label")

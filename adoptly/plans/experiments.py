@@ -93,8 +93,9 @@ class AdoptionModel:
 # ---- cross-validation jobs ----
 
 def mode_folds(spark: SparkSession, data_dir: str, mode: str, embedding_k: int = 0,
-               backbone: str | None = None) -> tuple[feature_tables.FeatureTables, DataFrame]:
-    ft = feature_tables.build_mode_tables(spark, data_dir, mode, embedding_k, backbone)
+               backbone: str | None = None, base_all: DataFrame | None = None
+               ) -> tuple[feature_tables.FeatureTables, DataFrame]:
+    ft = feature_tables.build_mode_tables(spark, data_dir, mode, embedding_k, backbone, base_all=base_all)
     return ft, training.fold_table(ft.train, ft.feature_names)
 
 
@@ -117,9 +118,14 @@ def random_forest_cv_job(spark: SparkSession, data_dir: str, mode: str = "all_mu
 
 def boosted_cv(spark: SparkSession, data_dir: str, modes: list[str], params: BoostParams,
                resample: bool = False, embedding_k: int = 0) -> DataFrame:
-    """Cross-validate boosting on several modes at once; rows carry their mode."""
+    """Cross-validate boosting on several modes at once; rows carry their mode.
+
+    The modes share one stored base-feature table, so side files are parsed once.
+    """
+    base_all = feature_tables.shared_base_features(spark, data_dir) if len(modes) > 1 else None
+
     def run(mode: str) -> str:
-        ft, folds = mode_folds(spark, data_dir, mode, embedding_k)
+        ft, folds = mode_folds(spark, data_dir, mode, embedding_k, base_all=base_all)
         cv = training.cross_validate(folds, mode, "boosted", params, resample=resample)
         folder = storage_path(spark, "cv", "boosted", mode)
         store_cv(spark, cv, folder)

@@ -146,8 +146,14 @@ def with_class_weights(rows: DataFrame, scheme: str, classes: int, w0: float = 5
 
 def fit_boosted(train: DataFrame, val: DataFrame, params: BoostParams, label: str = "label",
                 weight: str = "weight") -> tuple[GBTClassificationModel, int]:
-    """A binary booster stopped at its best held-out round; returns (model, rounds)."""
-    rounds = min(max(2 * params.patience, 1), params.max_rounds)
+    """A binary booster stopped at its best held-out round; returns (model, rounds).
+
+    Every round costs a few Spark jobs whatever the data size, so the search
+    fits as few rounds as can show the stop: first ``patience + 1`` (enough
+    when the first round is the best), then at least double the last fit or
+    the best round plus ``patience``, whichever is more.
+    """
+    rounds = min(params.patience + 1, params.max_rounds)
     val = val if weight in val.columns else val.withColumn(weight, F.lit(1.0))
     while True:
         model = params.estimator(rounds, label, weight).fit(train)
@@ -155,7 +161,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, params: BoostParams, label: st
         best = int(np.argmin(losses)) + 1
         if best + params.patience <= rounds or rounds >= params.max_rounds:
             break
-        rounds = min(2 * rounds, params.max_rounds)
+        rounds = min(max(2 * rounds, best + params.patience), params.max_rounds)
     if best < model.getNumTrees:
         model = params.estimator(best, label, weight).fit(train)
     return model, best

@@ -110,7 +110,7 @@ def build_mode_tables(spark: SparkSession, data_dir: str, mode_name: str, embedd
     vocab = segment_vocabulary(tables.read_table(spark, data_dir, "breed_labels"), mode.species)
     if breed_model is None:
         breed_model = pca.fit_pca(pca.breed_flags(train_l, vocab), "breeds", BREED_PCA_K)
-    k_breed = breed_model.stages[1].getK()
+    k_breed = breed_model.stages[0].getK()
 
     def breed_block(listings: DataFrame) -> DataFrame:
         scored = pca.project(breed_model, pca.breed_flags(listings.select("split", "PetID", "Breed1", "Breed2"), vocab),
@@ -128,7 +128,7 @@ def build_mode_tables(spark: SparkSession, data_dir: str, mode_name: str, embedd
 
         if emb_model is None:
             emb_model = pca.fit_pca(vectors(train_l), "embedding", embedding_k)
-        k_emb = emb_model.stages[1].getK()
+        k_emb = emb_model.stages[0].getK()
 
     def emb_block(listings: DataFrame) -> DataFrame:
         scored = pca.project(emb_model, vectors(listings), "embedding").select("split", "PetID", "scores")

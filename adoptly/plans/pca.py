@@ -1,21 +1,29 @@
 """Principal components of breed flags and image embeddings, as MLlib pipelines.
 
-A fitted reduction is a ``PipelineModel``: centre by the training mean
-(``StandardScaler`` without scaling), project with ``PCA``, then flip each
-component so its largest-magnitude loading is positive
-(``ElementwiseProduct``). Covariance is aggregated across executors; only the
-d x d matrix and its eigenvectors reach the driver. The fitted model saves
-and loads with MLlib's writers, so test rows never influence a fit and later
-jobs score with the same transform.
+A fitted reduction is a one-stage ``PipelineModel`` (:class:`Projection`)
+that centres by the training mean and projects onto the components. One pass
+over the training rows sums per-partition Gram matrices, column sums and
+counts across executors; only the d x d matrix reaches the driver,
+where a symmetric eigensolver gives the components in well under a second
+for d = 1280 (MLlib's ``PCA`` runs a full SVD of the same matrix on the
+driver's JVM, which took longer than the data pass). Each component's sign
+is fixed so that its largest-magnitude loading is positive. The fitted model
+saves and loads with MLlib's writers, so test rows never influence a fit and
+later jobs score with the same transform.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler
+import pandas as pd
+import pyarrow as pa
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,53 +34,147 @@ from adoptly.session import storage_path
 from adoptly.sources import tables
 
 
+class Projection(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Scores a vector column onto fixed components: ``(x - mean) . components``.
+
+    The training mean, the d x k loadings and each component's variance share
+    are params, so the stage saves inside a ``PipelineModel``. Scoring is one
+    matrix product per Arrow batch; mean and loadings travel with the task and
+    are sized by the vector width, not by the data.
+    """
+
+    mean = Param(Params._dummy(), "mean", "training mean of each input dimension",
+                 typeConverter=TypeConverters.toListFloat)
+    components = Param(Params._dummy(), "components", "d x k loadings, one list per input dimension",
+                       typeConverter=TypeConverters.toListListFloat)
+    explainedVariance = Param(Params._dummy(), "explainedVariance", "variance share of each component",
+                              typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, inputCol=None, outputCol=None, mean=None, components=None, explainedVariance=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def loadings(self) -> np.ndarray:
+        return np.array(self.getOrDefault(self.components), dtype=np.float64)
+
+    def getK(self) -> int:
+        return len(self.getOrDefault(self.components)[0])
+
+    def numInputs(self) -> int:
+        return len(self.getOrDefault(self.components))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        pc = self.loadings()
+        mu = np.array(self.getOrDefault(self.mean), dtype=np.float64)
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def scores(x: pd.Series) -> pd.Series:
+            if len(x) == 0:
+                return pd.Series([], dtype=object)
+            return pd.Series(list((np.vstack(x.to_numpy()) - mu) @ pc))
+
+        return dataset.withColumn(self.getOutputCol(),
+                                  array_to_vector(scores(vector_to_array(self.getInputCol()))))
+
+
 def component_signs(pc: np.ndarray) -> np.ndarray:
     """+1 or -1 per column so that each column's largest-magnitude entry is positive."""
     idx = np.argmax(np.abs(pc), axis=0)
     return np.where(pc[idx, np.arange(pc.shape[1])] < 0, -1.0, 1.0)
 
 
+def moments(df: DataFrame, vec: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, column sums and ``sum(x x^T)`` of a vector column, in one pass.
+
+    Each task folds its rows into one d x d partial with a BLAS product and
+    emits it as d rows (row i of the partial, the i-th column sum and the
+    task's row count); Spark sums the partials per row index, so the driver
+    receives d rows whatever the row count. Partitions are first merged down
+    to the cluster's parallelism, as every partial costs d x d values of
+    shuffle.
+    """
+    arr = df.select(vector_to_array(vec).alias("x"))
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if arr.rdd.getNumPartitions() > slots:
+        arr = arr.coalesce(slots)
+
+    def partial(batches):
+        g = s = None
+        n = 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            flat = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            x = flat.reshape(batch.num_rows, flat.size // batch.num_rows)
+            if g is None:
+                g, s = x.T @ x, x.sum(axis=0)
+            else:
+                g, s = g + x.T @ x, s + x.sum(axis=0)
+            n += batch.num_rows
+        if g is not None:
+            d = len(s)
+            yield pa.RecordBatch.from_pydict({
+                "i": pa.array(np.arange(d, dtype=np.int32)), "g": pa.array(list(g), type=pa.list_(pa.float64())),
+                "s": pa.array(s), "n": pa.array(np.full(d, n, dtype=np.int64))})
+
+    parts = arr.mapInArrow(partial, "i int, g array<double>, s double, n long")
+    rows = (parts.groupBy("i").agg(vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"),
+                                   F.sum("s").alias("s"), F.sum("n").alias("n"))
+            .orderBy("i").collect())
+    if not rows:
+        return 0, np.zeros(0), np.zeros((0, 0))
+    return int(rows[0]["n"]), np.array([r["s"] for r in rows]), np.array([r["g"] for r in rows])
+
+
 def fit_pca(train: DataFrame, vec: str, k: int, out: str = "scores") -> PipelineModel:
-    """Centred, unscaled PCA of ``vec`` with k clamped to min(k, dims, rows)."""
-    first = train.select(vec).first()
-    if first is None:
+    """Centred, unscaled PCA of ``vec`` with k clamped to min(k, dims, rows).
+
+    Components are the top-k eigenvectors of the sample covariance of the
+    training rows; variance shares divide each eigenvalue by their total.
+    """
+    rows, sums, gram = moments(train, vec)
+    if rows == 0:
         raise ValueError("no training rows to fit a PCA")
-    dims = first[0].size
-    rows = train.count()
+    dims = len(sums)
     k = max(1, min(k, dims, rows))
-    centre = StandardScaler(withMean=True, withStd=False, inputCol=vec, outputCol="_centred")
-    pca = PCA(k=k, inputCol="_centred", outputCol="_raw_scores")
-    fitted = Pipeline(stages=[centre, pca]).fit(train)
-    pc = fitted.stages[1].pc.toArray()
-    flip = ElementwiseProduct(scalingVec=DenseVector(component_signs(pc)), inputCol="_raw_scores",
-                              outputCol=out)
-    return PipelineModel(stages=[fitted.stages[0], fitted.stages[1], flip])
+    mean = sums / rows
+    cov = (gram - rows * np.outer(mean, mean)) / max(rows - 1, 1)
+    values, vectors = np.linalg.eigh((cov + cov.T) / 2)
+    order = np.argsort(-values, kind="stable")
+    values, vectors = np.abs(values[order]), vectors[:, order]
+    pc = vectors[:, :k]
+    pc = pc * component_signs(pc)[None, :]
+    total = values.sum()
+    shares = values[:k] / total if total > 0 else np.zeros(k)
+    proj = Projection(inputCol=vec, outputCol=out, mean=mean.tolist(), components=pc.tolist(),
+                      explainedVariance=[float(v) for v in shares])
+    return PipelineModel(stages=[proj])
 
 
 def components(model: PipelineModel) -> np.ndarray:
     """Sign-fixed loadings, d x k."""
-    pc = model.stages[1].pc.toArray()
-    return pc * model.stages[2].getScalingVec().toArray()[None, :]
+    return model.stages[0].loadings()
 
 
 def explained_variance(model: PipelineModel) -> np.ndarray:
     """Each kept component's eigenvalue over the trace of the covariance."""
-    return model.stages[1].explainedVariance.toArray()
+    return np.array(model.stages[0].getOrDefault("explainedVariance"))
 
 
 def project(model: PipelineModel, df: DataFrame, vec: str, out: str = "scores") -> DataFrame:
     """Scores (x - train mean) . components; a width mismatch is an error."""
-    dims = model.stages[1].pc.numRows
+    dims = model.stages[0].numInputs()
     width = df.select(vec).first()
     if width is not None and width[0].size != dims:
         raise ValueError(f"vectors have {width[0].size} values but the PCA expects {dims}")
     scored = model.transform(df)
-    return scored.drop("_centred", "_raw_scores")
+    return scored
 
 
 def project_stream(model: PipelineModel, df: DataFrame, vec: str) -> DataFrame:
     """:func:`project` for streaming input, whose width is fixed by the vocabulary that built it."""
-    return model.transform(df).drop("_centred", "_raw_scores")
+    return model.transform(df)
 
 
 def long_scores(df: DataFrame, id_col: str, scores: str, first: int) -> DataFrame:
@@ -180,7 +282,7 @@ def fit_embedding_pca(vectors: DataFrame, k: int = EMBEDDING_PCA_K) -> PipelineM
 def record_variance(spark: SparkSession, model: PipelineModel, backbone: str, k: int, path: str) -> DataFrame:
     """Store explained variance per backbone and requested k as a one-row JSON record."""
     shares = [float(x) for x in explained_variance(model)]
-    row = [(backbone, k, len(shares), int(model.stages[1].pc.numRows), float(sum(shares)), shares)]
+    row = [(backbone, k, len(shares), model.stages[0].numInputs(), float(sum(shares)), shares)]
     rec = spark.createDataFrame(row, T.StructType([
         T.StructField("backbone", T.StringType()), T.StructField("n_components_requested", T.IntegerType()),
         T.StructField("n_components_actual", T.IntegerType()), T.StructField("embedding_size", T.IntegerType()),

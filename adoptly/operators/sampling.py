@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoptly.functions.metrics import bucketed_prefix_sum
-from adoptly.session import BROADCAST_ROW_LIMIT
+from adoptly.session import BROADCAST_ROW_LIMIT, checkpoint
 
 RANK_BUCKET_HEX = 3          # 4096 hash-prefix buckets per class for exact ranks
 NEIGHBOR_BLOCK_ROWS = 2048   # rows per block in the blocked neighbour search
@@ -317,7 +317,9 @@ def oversampled_features(spark: SparkSession, data_dir: str, mode: str = "all_mu
 
     feats = features.mode_features(spark, data_dir, mode)
     names = [c for c in feats.columns if c not in ("PetID", "label")]
-    rows = feats.select("PetID", "label", F.array(*[F.col(c) for c in names]).alias("features"))
+    # SMOTE reads its input several times (class sizes, ranks, both sides of the
+    # neighbour search); store the features once instead of re-parsing side files.
+    rows = checkpoint(feats.select("PetID", "label", F.array(*[F.col(c) for c in names]).alias("features")))
     return smote(rows, "PetID", "features", "label", seed)
 
 

@@ -33,7 +33,7 @@ from adoptly.sources import tables
 
 
 MAX_CONCURRENT_BUILDS = 6
-MAX_CONCURRENT_EMBEDDING_BUILDS = 1
+MAX_CONCURRENT_EMBEDDING_BUILDS = 3
 
 
 @dataclass

@@ -105,8 +105,11 @@ def moments(df: DataFrame, vec: str) -> tuple[int, np.ndarray, np.ndarray]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            flat = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            x = flat.reshape(batch.num_rows, flat.size // batch.num_rows)
+            col = batch.column(0)
+            widths = np.diff(col.offsets.to_numpy())
+            if col.null_count or widths.min() != widths.max():
+                raise ValueError("PCA input vectors must be non-null and of one width")
+            x = col.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, int(widths[0]))
             if g is None:
                 g, s = x.T @ x, x.sum(axis=0)
             else:
@@ -124,6 +127,8 @@ def moments(df: DataFrame, vec: str) -> tuple[int, np.ndarray, np.ndarray]:
             .orderBy("i").collect())
     if not rows:
         return 0, np.zeros(0), np.zeros((0, 0))
+    if any(len(r["g"]) != len(rows) for r in rows):
+        raise ValueError("PCA input vectors must be of one width")
     return int(rows[0]["n"]), np.array([r["s"] for r in rows]), np.array([r["g"] for r in rows])
 
 

@@ -63,3 +63,11 @@ def test_saved_model_scores_the_same(spark, rows):
     a = pca.project(model, df, "v").select("id", vector_to_array("scores").alias("s")).orderBy("id").collect()
     b = pca.project(loaded, df, "v").select("id", vector_to_array("scores").alias("s")).orderBy("id").collect()
     np.testing.assert_allclose([r["s"] for r in a], [r["s"] for r in b])
+
+
+def test_mixed_widths_are_an_error(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("v", VectorUDT())])
+    # Made-up vectors: one row is a value short, the kind of row a broken upstream join could leave.
+    rows = [(i, Vectors.dense([float(i), 1.0, 2.0])) for i in range(5)] + [(9, Vectors.dense([1.0, 2.0]))]
+    with pytest.raises(Exception, match="one width"):
+        pca.fit_pca(spark.createDataFrame(rows, schema).coalesce(1), "v", 2)

@@ -13,7 +13,12 @@ BROADCAST_ROW_LIMIT = 100_000
 
 def build_session(master: str = "local[*]", app: str = "adoptly",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off.
+
+    Streaming state (one entry per listing) lives in RocksDB rather than in
+    executor heap, with changelog checkpoints so a micro-batch uploads only the
+    keys it changed.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,6 +29,9 @@ def build_session(master: str = "local[*]", app: str = "adoptly",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -32,8 +32,11 @@ def rows(spark):
     return df, x
 
 
-def test_fit_matches_numpy(spark, rows):
+@pytest.mark.parametrize("partitions", [1, 5, 200])
+def test_fit_matches_numpy(spark, rows, partitions):
     df, x = rows
+    # 200 partitions for 120 rows: many are empty, and the fit merges them down to the session parallelism.
+    df = df.repartition(partitions)
     model = pca.fit_pca(df, "v", 4)
     pc, shares, scores = numpy_pca(x, 4)
     np.testing.assert_allclose(pca.components(model), pc, atol=1e-8)

@@ -118,8 +118,12 @@ def read_dictionary_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def dedupe_listings(listings: DataFrame) -> DataFrame:
-    """One row per PetID. Rows sharing a PetID are exact copies, so any one stands."""
-    return listings.dropDuplicates(["PetID"])
+    """One row per PetID. Rows sharing a PetID are exact copies, so any one stands.
+
+    The split is part of the key (copies share it), so a later filter on the
+    split is pushed below the de-duplicating shuffle and into the scan.
+    """
+    return listings.dropDuplicates(["split", "PetID"])
 
 
 def distinct_listings(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:

@@ -41,12 +41,11 @@ def build_session(master: str = "local[*]", app: str = "adoptly",
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs that persist results write below it, so every executor sees them.
+    Read from ``spark.checkpoint.dir`` itself: the context's own checkpoint
+    folder is a new one below it in every session, and what jobs store must be
+    found again by later sessions.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that store results need a shared folder")
     return root.rstrip("/")

@@ -52,6 +52,8 @@ def _emit(buckets: int, hashes: np.ndarray, asks: np.ndarray, key: np.ndarray, p
           extra: np.ndarray | None = None) -> pa.RecordBatch:
     """One chunk's fingerprints as rows: kind 0 holds the places that ask, kind 1 the set of all fingerprints.
 
+    Where every place asks, the askers are that set and no second one is sent.
+
     The upper 32 bits of a fingerprint choose the bucket, the lower 32 identify
     it there; ``extra`` adds 32 more where an exact answer is wanted. The lowest
     bit of a place says whether its words already repeat within the chunk.
@@ -78,19 +80,11 @@ def _emit(buckets: int, hashes: np.ndarray, asks: np.ndarray, key: np.ndarray, p
             extra=None if extra is None else extra[own].tobytes(),
             counts=np.diff(np.r_[first, len(own)]).astype(np.uint32).tobytes(),
             places=(place[own] << 1 | known[bounds[b]:bounds[b + 1]]).astype(np.uint32).tobytes())
-    ranked = bucket << np.uint64(32) | low
-    if extra is None:
-        ranked = np.unique(ranked)
-    else:
-        order = np.argsort(ranked)
-        ranked, extra = ranked[order], extra[order]
-        new = np.r_[True, (ranked[1:] != ranked[:-1]) | (extra[1:] != extra[:-1])]
-        ranked, extra = ranked[new], extra[new]
-    bounds = np.searchsorted(ranked, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-    for b in np.flatnonzero(np.diff(bounds)):
-        own = slice(bounds[b], bounds[b + 1])
-        add(bucket=int(b), kind=1, hashes=_pack(ranked[own].astype(np.uint32)),
-            extra=None if extra is None else extra[own].tobytes())
+    if not asks.all():
+        ranked = np.unique(bucket << np.uint64(32) | low)
+        bounds = np.searchsorted(ranked, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+        for b in np.flatnonzero(np.diff(bounds)):
+            add(bucket=int(b), kind=1, hashes=_pack(ranked[bounds[b]:bounds[b + 1]].astype(np.uint32)))
     kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(rows.values(), kinds)], names=list(rows))
 
@@ -148,8 +142,9 @@ def _ask_windows(length: int, buckets: int):
     return run
 
 
-def _full(row: dict, low: np.ndarray) -> np.ndarray:
-    """Fingerprints within a bucket, with the extra bits where they were sent."""
+def _asked(row: dict) -> np.ndarray:
+    """Askers' fingerprints within a bucket, with the extra bits where they were sent."""
+    low = np.frombuffer(row["hashes"], dtype=np.uint32)
     if row["extra"] is None:
         return low.astype(np.uint64)
     return low.astype(np.uint64) << np.uint64(32) | np.frombuffer(row["extra"], dtype=np.uint32)
@@ -167,8 +162,8 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not asked:
             return None
         hashes, known, key, place = (np.concatenate(c) for c in zip(*asked))
-        if seen is not None:
-            known = known | (seen[1][np.searchsorted(seen[0], hashes)] > 1)
+        found, counts = seen or np.unique(np.concatenate([np.unique(a[0]) for a in asked]), return_counts=True)
+        known = known | (counts[np.searchsorted(found, hashes)] > 1)
         key, place = key[known], place[known]
         if not len(key):
             return None
@@ -187,13 +182,13 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if row["kind"] == 0:
                 packed = np.frombuffer(row["places"], dtype=np.uint32)
                 key = np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.uint32))
-                asked.append((_full(row, np.frombuffer(row["hashes"], np.uint32)), (packed & 1).astype(bool), key,
+                asked.append((_asked(row), (packed & 1).astype(bool), key,
                               (packed >> np.uint32(1)).astype(np.int32)))
             elif asked:
                 if seen is None:
                     known = np.unique(np.concatenate([a[0] for a in asked]))
                     seen = known, np.zeros(len(known), dtype=np.int64)
-                found = np.unique(_full(row, _unpack(row["hashes"])))
+                found = _unpack(row["hashes"]).astype(np.uint64)
                 at = np.searchsorted(found, seen[0])
                 seen[1][found[np.minimum(at, len(found) - 1)] == seen[0]] += 1
     if (out := close()) is not None:
@@ -245,8 +240,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, id_col
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     buckets = parts * BUCKETS_PER_PARTITION
-    blocks = _exchange(texts.select("row_key", "text").mapInArrow(_ask_blocks(length, buckets), _SETS))
-    around = texts.join(blocks, "row_key").select("row_key", "text", "places")
+    blocks = _exchange(texts.mapInArrow(_ask_blocks(length, buckets), _SETS))
+    # Both joins below read the same columns, so that Spark shuffles the texts once and reuses them.
+    around = texts.join(blocks, "row_key").select("row_key", "doc_id", "text", "places")
     windows = _exchange(around.mapInArrow(_ask_windows(length, buckets), _SETS))
     return (texts.join(windows, "row_key", "left").select("doc_id", "text", "places")
             .mapInArrow(_remove(length), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))

@@ -1,7 +1,7 @@
 """SentencePiece encoding with the N best segmentations, and decoding back to the exact text.
 
-A text's piece lattice falls apart at spaces and line breaks, which no piece
-crosses. Per stretch, a forward Viterbi pass gives the best score up to every
+A text's piece lattice falls apart where no piece crosses: before spaces, at
+line breaks and, in most vocabularies, between letters and marks. Per stretch, a forward Viterbi pass gives the best score up to every
 letter. Those scores are exact heuristics for an A* search from the end of the
 stretch, which therefore completes segmentations in order of their score. The
 N best of a whole text combine those of the few stretches where a change costs least.
@@ -24,8 +24,12 @@ from adoptly.sources.tables import table_path
 
 BEST = 4
 _STRETCH = re.compile(r" *[^ \n]+| +|\n")
+# Finer, for texts whose letters and digits no piece holds beside a mark.
+_FINE_STRETCH = re.compile(r" *(?:\w+|[^\w \n]+)| +|\n")
+_LETTER_BY_MARK = re.compile(r"[^\W_][^\w ]|[^\w ][^\W_]")
 _LONGEST_STRETCH = 256
 _CACHE_STRETCHES = 300_000
+_CACHE_RANKED = 20_000
 
 
 def default_model() -> str:
@@ -54,6 +58,25 @@ class Lattice(dict):
         self.pieces, self.single = pieces, single
         self.longest = max(map(len, pieces), default=1)
         self.worst = min((s for _, s in pieces.values()), default=0.0) - 1.0
+        # Letter -> [following letters, ids of the piece that ends here, its score].
+        self.trie: dict[str, list] = {}
+        for name, (i, score) in pieces.items():
+            children = self.trie
+            for letter in name:
+                node = children.setdefault(letter, [{}, None, 0.0])
+                children = node[0]
+            node[1:] = (i,), score
+        self.spell_unknown("".join(self.trie))
+        self.ranked: dict[str, list[tuple[float, list[int]]]] = {}
+        # Letters that some piece holds beside a mark; texts with one are cut less finely.
+        self.joiners = {"_"} | {c for p in pieces if _LETTER_BY_MARK.search(p) for c in p if c.isalnum()}
+
+    def spell_unknown(self, letters: str) -> None:
+        """Letters without a piece of their own are spelled in bytes."""
+        for letter in letters:
+            node = self.trie.setdefault(letter, [{}, None, 0.0])
+            if node[1] is None:
+                node[1:] = tuple(self.single[b] for b in letter.encode()), self.worst
 
     def edges(self, text: str, end: int) -> Iterator[tuple[int, float, list[int]]]:
         """Pieces that end at ``end``: start, score, ids. A letter without a piece is spelled in bytes."""
@@ -63,43 +86,50 @@ class Lattice(dict):
         if text[end - 1] not in self.pieces:
             yield end - 1, self.worst, [self.single[b] for b in text[end - 1].encode()]
 
-    def forward(self, text: str) -> tuple[list[float], list[float], list[tuple[int, list[int]]]]:
-        """Best and second best score up to each letter, and the last piece of the best."""
-        best, second, last = [0.0], [-1e300], [(0, [])]
-        get, longest = self.pieces.get, self.longest
-        for end in range(1, len(text) + 1):
-            top, next_top, step = -1e300, -1e300, None
-            for start in range(max(0, end - longest), end):
-                found = get(text[start:end])
-                if found is not None:
-                    score = best[start] + found[1]
-                    if score > top:
-                        top, next_top, step = score, max(top, second[start] + found[1]), (start, found)
-                    elif score > next_top:
-                        next_top = score
-            if text[end - 1] not in self.pieces:
-                score = best[end - 1] + self.worst
-                if score > top:
-                    top, next_top = score, max(top, second[end - 1] + self.worst)
-                    step = end - 1, ([self.single[b] for b in text[end - 1].encode()],)
-                elif score > next_top:
-                    next_top = score
-            best.append(top)
-            second.append(next_top)
-            last.append((step[0], step[1][0] if isinstance(step[1][0], list) else [step[1][0]]))
-        return best, second, last
+    def forward(self, text: str) -> tuple[list[float], list[float], list[int], list[tuple]]:
+        """Best and second best score up to each letter, and where the best one's last piece starts and which it is.
+
+        From every letter, pieces are read off for as long as any piece goes on.
+        """
+        size = len(text)
+        best, second, came, piece = [-1e300] * (size + 1), [-1e300] * (size + 1), [0] * (size + 1), [()] * (size + 1)
+        best[0] = 0.0
+        if not all(map(self.trie.__contains__, text)):
+            self.spell_unknown(text)
+        for start in range(size):
+            first, other, children, end = best[start], second[start], self.trie, start
+            for letter in text[start:]:
+                node = children.get(letter)
+                if node is None:
+                    break
+                children, found, gain = node
+                end += 1
+                if found is None:
+                    continue
+                score = first + gain
+                if score > best[end]:
+                    # Whichever loses the first place may still be second.
+                    second[end] = best[end] if best[end] > other + gain else other + gain
+                    best[end], came[end], piece[end] = score, start, found
+                elif score > second[end]:
+                    second[end] = score
+        return best, second, came, piece
 
     def __missing__(self, text: str) -> tuple[list[int], float, float]:
-        best, second, last = self.forward(text)
-        ids, at = [], len(text)
+        best, second, came, piece = self.forward(text)
+        parts, at = [], len(text)
         while at:
-            at, piece = last[at]
-            ids = piece + ids
-        self[text] = out = ids, best[-1], best[-1] - second[-1]
+            parts.append(piece[at])
+            at = came[at]
+        self[text] = out = [i for part in reversed(parts) for i in part], best[-1], best[-1] - second[-1]
         return out
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations (score, ids), best first, by A* from the end."""
+        if len(self.ranked.get(text, ())) >= n:
+            return self.ranked[text][:n]
+        if len(self.ranked) > _CACHE_RANKED:
+            self.ranked.clear()
         best = self.forward(text)[0]
         queue, out, order = [(-best[-1], 0, len(text), 0.0, [])], [], 0
         while queue and len(out) < n:
@@ -110,12 +140,13 @@ class Lattice(dict):
             for start, score, piece in self.edges(text, at):
                 order += 1
                 heapq.heappush(queue, (-(best[start] + done + score), order, start, done + score, piece + ids))
+        self.ranked[text] = out
         return out
 
 
-def stretches(text: str) -> list[str]:
+def stretches(text: str, joiners: Iterable[str] = ("",)) -> list[str]:
     """Cut a text where no piece can cross; a very long stretch is cut into parts of bounded length."""
-    found = _STRETCH.findall(text)
+    found = (_STRETCH if any(j in text for j in joiners) else _FINE_STRETCH).findall(text)
     if found and max(map(len, found)) > _LONGEST_STRETCH:
         found = [s[i:i + _LONGEST_STRETCH] for s in found for i in range(0, len(s), _LONGEST_STRETCH)]
     return found
@@ -123,7 +154,7 @@ def stretches(text: str) -> list[str]:
 
 def encode_text(text: str, lattice: Lattice, n: int) -> tuple[list[int], list[dict]]:
     """Ids of the best segmentation, and the ``n`` best as score and changed stretches."""
-    parts = stretches(" " + text if text else "")
+    parts = stretches(" " + text if text else "", lattice.joiners)
     found = list(map(lattice.__getitem__, parts))
     ids = list(chain.from_iterable([f[0] for f in found]))
     total = sum(f[1] for f in found)

@@ -27,7 +27,7 @@ from adoptly.operators import tasks
 from adoptly.plans import feature_tables, pca, training
 from adoptly.plans.training import BoostParams, ForestParams
 from adoptly.presets import BINARY_MODES, MODES, MULTICLASS_MODES
-from adoptly.session import finished, storage_path
+from adoptly.session import finished, input_path
 
 
 # ---- saved models ----
@@ -110,7 +110,7 @@ def random_forest_cv_job(spark: SparkSession, data_dir: str, mode: str = "all_mu
     """Out-of-fold predictions of a balanced 500-tree forest on a mode's features."""
     ft, folds = mode_folds(spark, data_dir, mode)
     cv = training.cross_validate(folds, mode, "forest", ForestParams())
-    folder = storage_path(spark, "cv", "forest", mode)
+    folder = input_path(spark, data_dir, "cv", "forest", mode)
     store_cv(spark, cv, folder)
     AdoptionModel("forest", mode, ft.feature_names, cv.best_models).save(spark, f"{folder}/best_model")
     return spark.read.parquet(f"{folder}/oof").select("PetID", "fold", "label", "prediction", "probability")
@@ -127,7 +127,7 @@ def boosted_cv(spark: SparkSession, data_dir: str, modes: list[str], params: Boo
     def run(mode: str) -> str:
         ft, folds = mode_folds(spark, data_dir, mode, embedding_k, base_all=base_all)
         cv = training.cross_validate(folds, mode, "boosted", params, resample=resample)
-        folder = storage_path(spark, "cv", "boosted", mode)
+        folder = input_path(spark, data_dir, "cv", "boosted", mode)
         store_cv(spark, cv, folder)
         AdoptionModel("boosted", mode, ft.feature_names, cv.best_models).save(spark, f"{folder}/best_model")
         return folder
@@ -187,7 +187,7 @@ def tune(spark: SparkSession, folds: DataFrame, mode: str, n_trials: int = 50, s
 
     def score(i: int) -> tuple:
         cv = training.cross_validate(folds, mode, "boosted", trials[i])
-        mean = cv.summary.first()["mean"]
+        mean = cv.summary.first()["mean_score"]
         return (i, trials[i].as_map(), float(mean) if mean is not None else None)
 
     rows = training.run_concurrently(score, list(range(len(trials))), 4)
@@ -196,17 +196,17 @@ def tune(spark: SparkSession, folds: DataFrame, mode: str, n_trials: int = 50, s
     return scored.withColumn("best", F.col("trial") == F.lit(best["trial"] if best else -1))
 
 
-def params_folder(spark: SparkSession, mode: str) -> str:
-    return storage_path(spark, "params", mode)
+def params_folder(spark: SparkSession, data_dir: str, mode: str) -> str:
+    return input_path(spark, data_dir, "params", mode)
 
 
-def save_params(spark: SparkSession, mode: str, params: BoostParams) -> None:
+def save_params(spark: SparkSession, data_dir: str, mode: str, params: BoostParams) -> None:
     spark.createDataFrame([(mode, params.as_map())], "mode string, params map<string,string>").coalesce(1) \
-        .write.mode("overwrite").json(params_folder(spark, mode))
+        .write.mode("overwrite").json(params_folder(spark, data_dir, mode))
 
 
-def saved_params(spark: SparkSession, mode: str) -> BoostParams | None:
-    folder = params_folder(spark, mode)
+def saved_params(spark: SparkSession, data_dir: str, mode: str) -> BoostParams | None:
+    folder = params_folder(spark, data_dir, mode)
     if not finished(spark, folder):
         return None
     row = spark.read.schema("mode string, params map<string,string>").json(folder).first()
@@ -218,12 +218,12 @@ def tune_boosted_model_job(spark: SparkSession, data_dir: str, mode: str = "dogs
     """Seeded random search over boosting parameters for one mode; saves the best ones."""
     _, folds = mode_folds(spark, data_dir, mode)
     trials = tune(spark, folds, mode, n_trials)
-    folder = storage_path(spark, "tuning", mode)
+    folder = input_path(spark, data_dir, "tuning", mode)
     trials.coalesce(1).write.mode("overwrite").parquet(folder)
     stored = spark.read.parquet(folder)
     best = stored.where("best").first()
     if best is not None:
-        save_params(spark, mode, BoostParams.from_map(dict(best["params"])))
+        save_params(spark, data_dir, mode, BoostParams.from_map(dict(best["params"])))
     return stored.select("trial", "params", "score", "best")
 
 
@@ -242,8 +242,8 @@ def config_text(mode: str, embedding_k: int, backbone: str, strategy: str, tuned
     return f"mode={mode},model={model},k={embedding_k},backbone={backbone},strategy={strategy},tune={str(tuned).lower()}"
 
 
-def run_folder(spark: SparkSession, config: str) -> str:
-    return storage_path(spark, "runs", hashlib.md5(config.encode()).hexdigest()[:16])
+def run_folder(spark: SparkSession, data_dir: str, config: str) -> str:
+    return input_path(spark, data_dir, "runs", hashlib.md5(config.encode()).hexdigest()[:16])
 
 
 def strategy_params(params: BoostParams, strategy: str, binary: bool) -> tuple[BoostParams, bool]:
@@ -286,13 +286,13 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
         backbone = pca.stored_backbone(spark, data_dir)
     bb = backbone if embedding_k > 0 else "none"
     config = config_text(mode, embedding_k, bb, strategy, tune_trials > 0, model)
-    folder = run_folder(spark, config)
+    folder = run_folder(spark, data_dir, config)
     if not force and finished(spark, f"{folder}/metrics"):
         return spark.read.schema(METRIC_SCHEMA).json(f"{folder}/metrics")
 
     feature_tables.write_feature_tables(spark, data_dir, [mode], embedding_k, backbone, force)
-    train = feature_tables.read_feature_table(spark, mode, "train", bb, embedding_k)
-    test = feature_tables.read_feature_table(spark, mode, "test", bb, embedding_k)
+    train = feature_tables.read_feature_table(spark, data_dir, mode, "train", bb, embedding_k)
+    test = feature_tables.read_feature_table(spark, data_dir, mode, "test", bb, embedding_k)
     names = [c for c in train.columns if c not in ("PetID", "label")]
     folds = training.fold_table(train, names)
     binary = MODES[mode].binary
@@ -308,8 +308,8 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
             trials.coalesce(1).write.mode("overwrite").parquet(f"{folder}/trials")
             best = spark.read.parquet(f"{folder}/trials").where("best").first()
             base = BoostParams.from_map(dict(best["params"]))
-            save_params(spark, mode, base)
-        base = base or saved_params(spark, mode) or BoostParams()
+            save_params(spark, data_dir, mode, base)
+        base = base or saved_params(spark, data_dir, mode) or BoostParams()
         params, resample = strategy_params(base, strategy, binary)
         cv = training.cross_validate(folds, mode, "boosted", params, resample=resample)
         param_map = params.as_map()
@@ -333,7 +333,7 @@ def train_adoption_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, data_dir: str, mode: str, **kw) -> tuple[AdoptionModel, str]:
     """The saved model of a training run (run first when missing) and its run folder."""
     metrics_row = train_adoption_model(spark, data_dir, mode, **kw).first()
-    folder = run_folder(spark, metrics_row["config"])
+    folder = run_folder(spark, data_dir, metrics_row["config"])
     return AdoptionModel.load(spark, f"{folder}/model"), folder
 
 
@@ -341,7 +341,7 @@ def predict_test_adoption(spark: SparkSession, data_dir: str, mode: str = "dogs_
                           threshold: float | None = None, out: str | None = None) -> DataFrame:
     """Test listings of the mode's species scored by its saved model, in original speeds."""
     model, folder = trained_model(spark, data_dir, mode)
-    test = feature_tables.read_feature_table(spark, mode, "test")
+    test = feature_tables.read_feature_table(spark, data_dir, mode, "test")
     preds = model.predict_speeds(test, threshold)
     target = out or f"{folder}/scored_test"
     preds.write.mode("overwrite").option("header", True).csv(target)
@@ -381,7 +381,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, mode: str = "all_multicl
     model, folder = trained_model(spark, data_dir, mode)
     ft = feature_tables.build_mode_tables(spark, data_dir, mode)
     before = model.score(ft.test).select("PetID", F.col("prediction").alias("prediction_before"))
-    target = storage_path(spark, "roundtrip", mode)
+    target = input_path(spark, data_dir, "roundtrip", mode)
     ft.breed_model.write().overwrite().save(f"{target}/breed_pca")
     model.save(spark, f"{target}/model")
     breed = PipelineModel.load(f"{target}/breed_pca")

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from adoptly.operators import encode, features, tasks
 from adoptly.plans import pca
 from adoptly.presets import BREED_PCA_K, EMBEDDING_DIM, MODES
-from adoptly.session import finished, storage_path
+from adoptly.session import finished, input_path, storage_path
 from adoptly.sources import tables
 
 
@@ -148,16 +148,16 @@ def build_mode_tables(spark: SparkSession, data_dir: str, mode_name: str, embedd
     return FeatureTables(mode_name, train, test, feature_names, breed_model, emb_model)
 
 
-def table_folder(spark: SparkSession, mode: str, split: str, backbone: str, k: int) -> str:
-    return storage_path(spark, "features", f"mode={mode}", f"backbone={backbone}", f"k={k}", f"split={split}")
+def table_folder(spark: SparkSession, data_dir: str, mode: str, split: str, backbone: str, k: int) -> str:
+    return input_path(spark, data_dir, "features", f"mode={mode}", f"backbone={backbone}", f"k={k}", f"split={split}")
 
 
-def breed_pca_folder(spark: SparkSession, mode: str) -> str:
-    return storage_path(spark, "features", f"mode={mode}", "breed_pca")
+def breed_pca_folder(spark: SparkSession, data_dir: str, mode: str) -> str:
+    return input_path(spark, data_dir, "features", f"mode={mode}", "breed_pca")
 
 
-def load_breed_pca(spark: SparkSession, mode: str) -> PipelineModel:
-    return PipelineModel.load(breed_pca_folder(spark, mode))
+def load_breed_pca(spark: SparkSession, data_dir: str, mode: str) -> PipelineModel:
+    return PipelineModel.load(breed_pca_folder(spark, data_dir, mode))
 
 
 RESULT_SCHEMA = T.StructType([
@@ -176,7 +176,7 @@ def write_feature_tables(spark: SparkSession, data_dir: str, modes: list[str] |
     backbone_name = (pca.stored_backbone(spark, data_dir) if backbone is None else backbone) \
         if embedding_k > 0 else "none"
     modes = modes or list(MODES)
-    paths = {(m, s): table_folder(spark, m, s, backbone_name, embedding_k) for m in modes for s in ("train", "test")}
+    paths = {(m, s): table_folder(spark, data_dir, m, s, backbone_name, embedding_k) for m in modes for s in ("train", "test")}
     todo = {key for key, p in paths.items() if force or not finished(spark, p)}
     base_all = shared_base_features(spark, data_dir) if todo else None
 
@@ -187,7 +187,7 @@ def write_feature_tables(spark: SparkSession, data_dir: str, modes: list[str] |
         ft = build_mode_tables(spark, data_dir, mode, embedding_k, backbone if embedding_k > 0 else None,
                                base_all=base_all)
         # The fitted transforms are kept beside the tables, for scoring new listings later.
-        ft.breed_model.write().overwrite().save(breed_pca_folder(spark, mode))
+        ft.breed_model.write().overwrite().save(breed_pca_folder(spark, data_dir, mode))
         for split in splits:
             (ft.train if split == "train" else ft.test).write.mode("overwrite").parquet(paths[(mode, split)])
 
@@ -214,8 +214,9 @@ def write_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_feature_tables(spark, data_dir, embedding_k=0)
 
 
-def read_feature_table(spark: SparkSession, mode: str, split: str, backbone: str = "none", k: int = 0) -> DataFrame:
-    return spark.read.parquet(table_folder(spark, mode, split, backbone, k))
+def read_feature_table(spark: SparkSession, data_dir: str, mode: str, split: str, backbone: str = "none",
+                       k: int = 0) -> DataFrame:
+    return spark.read.parquet(table_folder(spark, data_dir, mode, split, backbone, k))
 
 
 def build_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +230,7 @@ def build_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for mode in MODES:
         for split in ("train", "test"):
-            df = read_feature_table(spark, mode, split, backbone, 64)
+            df = read_feature_table(spark, data_dir, mode, split, backbone, 64)
             cols = [c for c in df.columns if c not in ("PetID", "label")]
             parts.append(df.select(F.lit(mode).alias("mode"), F.lit(split).alias("split"), "PetID",
                                    (F.col("label") if "label" in df.columns else F.lit(None).cast("int"))

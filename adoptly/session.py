@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +55,21 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "adoptly", *parts])
 
 
+def input_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Where results made from the files in ``data_dir`` are kept.
+
+    The folder is named by those files' paths, sizes and times of change, so
+    other or changed input never finds results that it did not make.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while files.hasNext():
+        file = files.next()
+        seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return storage_path(spark, "input=" + hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:16], *parts)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -84,12 +99,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def finished(spark: SparkSession, path: str) -> bool:
     """A table folder counts as finished once its ``_SUCCESS`` marker exists."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for tools that need a plain local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

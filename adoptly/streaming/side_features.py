@@ -40,8 +40,8 @@ OUT_SCHEMA = T.StructType([
 STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType())])
 
 
-def file_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(tables.TEXT_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return (spark.readStream.schema(tables.TEXT_FILE_SCHEMA).options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
             .parquet(source_dir))
 
 

@@ -13,13 +13,15 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoptly.llm.words import row_groups
 from adoptly.sources.tables import table_path
 
 BEST = 4
@@ -28,7 +30,11 @@ _STRETCH = re.compile(r" *[^ \n]+| +|\n")
 _FINE_STRETCH = re.compile(r" *(?:\w+|[^\w \n]+)| +|\n")
 _LETTER_BY_MARK = re.compile(r"[^\W_][^\w ]|[^\w ][^\W_]")
 _LONGEST_STRETCH = 256
-_CACHE_STRETCHES = 300_000
+_CACHE_STRETCHES = 500_000
+# Texts are encoded in chunks of this many bytes.
+_CHUNK_BYTES = 2 << 20
+# Enough for any code point.
+_LETTER_BITS = 21
 _CACHE_RANKED = 20_000
 
 
@@ -51,78 +57,107 @@ def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int
 
 
 class Lattice(dict):
-    """Best segmentation per stretch: its ids, its score and what the second best costs more."""
+    """A number for every stretch met so far.
+
+    Arrays hold, by that number, the ids of its best segmentation (from
+    ``first[k]`` to ``first[k + 1]`` in ``ids``), the score of it and what the
+    second best costs more.
+    """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], single: list[int]):
         super().__init__()
         self.pieces, self.single = pieces, single
         self.longest = max(map(len, pieces), default=1)
         self.worst = min((s for _, s in pieces.values()), default=0.0) - 1.0
-        # Letter -> [following letters, ids of the piece that ends here, its score].
-        self.trie: dict[str, list] = {}
-        for name, (i, score) in pieces.items():
-            children = self.trie
+        # A trie of all pieces: children by node and letter, and the piece that ends at a node.
+        children: dict[int, int] = {}
+        ends: dict[int, tuple[int, float]] = {}
+        for name, piece in pieces.items():
+            node = 0
             for letter in name:
-                node = children.setdefault(letter, [{}, None, 0.0])
-                children = node[0]
-            node[1:] = (i,), score
-        self.spell_unknown("".join(self.trie))
-        self.ranked: dict[str, list[tuple[float, list[int]]]] = {}
+                node = children.setdefault(node << _LETTER_BITS | ord(letter), len(children) + 1)
+            ends[node] = piece
+        self.steps = np.array([*sorted(children), 1 << 62])
+        self.children = np.array([*map(children.get, self.steps[:-1].tolist()), 0])
+        self.piece, self.gain = np.full(len(children) + 1, -1), np.zeros(len(children) + 1)
+        self.piece[list(ends)], self.gain[list(ends)] = [p[0] for p in ends.values()], [p[1] for p in ends.values()]
         # Letters that some piece holds beside a mark; texts with one are cut less finely.
         self.joiners = {"_"} | {c for p in pieces if _LETTER_BY_MARK.search(p) for c in p if c.isalnum()}
+        self.clear()
 
-    def spell_unknown(self, letters: str) -> None:
-        """Letters without a piece of their own are spelled in bytes."""
-        for letter in letters:
-            node = self.trie.setdefault(letter, [{}, None, 0.0])
-            if node[1] is None:
-                node[1:] = tuple(self.single[b] for b in letter.encode()), self.worst
-
-    def edges(self, text: str, end: int) -> Iterator[tuple[int, float, list[int]]]:
-        """Pieces that end at ``end``: start, score, ids. A letter without a piece is spelled in bytes."""
-        for start in range(max(0, end - self.longest), end):
-            if (found := self.pieces.get(text[start:end])) is not None:
-                yield start, found[1], [found[0]]
-        if text[end - 1] not in self.pieces:
-            yield end - 1, self.worst, [self.single[b] for b in text[end - 1].encode()]
+    def clear(self) -> None:
+        super().clear()
+        self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.scores, self.costs = np.zeros(0), np.zeros(0)
+        self.ranked: dict[str, list[tuple[float, list[int]]]] = {}
 
-    def forward(self, text: str) -> tuple[list[float], list[float], list[int], list[tuple]]:
+    def learn(self, new: Iterable[str]) -> None:
+        """Number new stretches and segment them, those of similar length together."""
+        ids, counts, scores, costs = [], [], [self.scores], [self.costs]
+        for bits, group in groupby(sorted(new, key=len), lambda s: max(2, (len(s) - 1).bit_length())):
+            group = list(group)
+            sizes = np.array([len(s) for s in group])
+            best, second, came, piece = self.forward(np.array(group, f"U{1 << bits}").view(np.uint32).reshape(len(group), -1), sizes)
+            rows = np.arange(len(group))
+            scores.append(best[rows, sizes])
+            costs.append(best[rows, sizes] - second[rows, sizes])
+            for text, starts, pieces in zip(group, came.tolist(), piece.tolist()):
+                self[text] = len(self)
+                at, own = len(text), []
+                while at:
+                    # A letter without a piece is spelled in bytes, here from the last to the first.
+                    own += (pieces[at],) if pieces[at] >= 0 else [self.single[b] for b in reversed(text[at - 1].encode())]
+                    at = starts[at]
+                ids += reversed(own)
+                counts.append(len(own))
+        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts, dtype=np.int64)])
+        self.scores, self.costs = np.concatenate(scores), np.concatenate(costs)
+
+    def forward(self, letters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Best and second best score up to each letter, and where the best one's last piece starts and which it is.
 
+        ``letters`` has a row per stretch, of which the first ``sizes`` count.
         From every letter, pieces are read off for as long as any piece goes on.
         """
-        size = len(text)
-        best, second, came, piece = [-1e300] * (size + 1), [-1e300] * (size + 1), [0] * (size + 1), [()] * (size + 1)
-        best[0] = 0.0
-        if not all(map(self.trie.__contains__, text)):
-            self.spell_unknown(text)
-        for start in range(size):
-            first, other, children, end = best[start], second[start], self.trie, start
-            for letter in text[start:]:
-                node = children.get(letter)
-                if node is None:
+        shape = len(letters), letters.shape[1] + 1
+        best, second = np.full(shape, -1e300), np.full(shape, -1e300)
+        came, piece = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+        best[:, 0] = 0.0
+        letters = letters.astype(np.int64)
+        for start in range(int(sizes.max())):
+            row = np.flatnonzero(sizes > start)
+            node = np.zeros(len(row), dtype=np.int64)
+            for end in range(start + 1, letters.shape[1] + 1):
+                step = node << _LETTER_BITS | letters[row, end - 1]
+                at = np.searchsorted(self.steps, step)
+                known = self.steps[at] == step
+                node = np.where(known, self.children[at], 0)
+                found, gain = self.piece[node], self.gain[node]
+                if end == start + 1:
+                    gain = np.where(found < 0, self.worst, gain)
+                    to = row
+                else:
+                    ends = found >= 0
+                    to, found, gain = row[ends], found[ends], gain[ends]
+                score, other, old = best[to, start] + gain, second[to, start] + gain, best[to, end]
+                # Whichever loses the first place may still be second.
+                second[to, end] = np.maximum(np.minimum(old, score), np.maximum(second[to, end], other))
+                better = score > old
+                to = to[better]
+                best[to, end], came[to, end], piece[to, end] = score[better], start, found[better]
+                row, node = row[known], node[known]
+                if not len(row):
                     break
-                children, found, gain = node
-                end += 1
-                if found is None:
-                    continue
-                score = first + gain
-                if score > best[end]:
-                    # Whichever loses the first place may still be second.
-                    second[end] = best[end] if best[end] > other + gain else other + gain
-                    best[end], came[end], piece[end] = score, start, found
-                elif score > second[end]:
-                    second[end] = score
         return best, second, came, piece
 
-    def __missing__(self, text: str) -> tuple[list[int], float, float]:
-        best, second, came, piece = self.forward(text)
-        parts, at = [], len(text)
-        while at:
-            parts.append(piece[at])
-            at = came[at]
-        self[text] = out = [i for part in reversed(parts) for i in part], best[-1], best[-1] - second[-1]
-        return out
+    def edges(self, text: str, end: int) -> Iterator[tuple[int, float, list[int]]]:
+        """Pieces that end at ``end``: start, score, ids. A letter without a piece is spelled in bytes."""
+        for start in range(max(0, end - self.longest), end):
+            if (found := self.pieces.get(text[start:end])) is not None:
+                yield start, found[1], [found[0]]
+        if text[end - 1] not in self.pieces:
+            yield end - 1, self.worst, [self.single[b] for b in text[end - 1].encode()]
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations (score, ids), best first, by A* from the end."""
@@ -130,7 +165,9 @@ class Lattice(dict):
             return self.ranked[text][:n]
         if len(self.ranked) > _CACHE_RANKED:
             self.ranked.clear()
-        best = self.forward(text)[0]
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            best.append(max(best[start] + score for start, score, _ in self.edges(text, end)))
         queue, out, order = [(-best[-1], 0, len(text), 0.0, [])], [], 0
         while queue and len(out) < n:
             _, _, at, done, ids = heapq.heappop(queue)
@@ -152,19 +189,29 @@ def stretches(text: str, joiners: Iterable[str] = ("",)) -> list[str]:
     return found
 
 
-def encode_text(text: str, lattice: Lattice, n: int) -> tuple[list[int], list[dict]]:
-    """Ids of the best segmentation, and the ``n`` best as score and changed stretches."""
-    parts = stretches(" " + text if text else "", lattice.joiners)
-    found = list(map(lattice.__getitem__, parts))
-    ids = list(chain.from_iterable([f[0] for f in found]))
-    total = sum(f[1] for f in found)
-    ranked: list[tuple[float, tuple]] = [(total, ())]
-    for cost, at in heapq.nsmallest(n - 1, zip((f[2] for f in found), range(len(found)))) if n > 1 else ():
-        if cost < 1e200:
-            choices = lattice.n_best(parts[at], n)
-            ranked = heapq.nlargest(n, ((score + alt - choices[0][0], changes + ((at, new),) * (k > 0))
-                                        for score, changes in ranked for k, (alt, new) in enumerate(choices)), key=lambda r: r[0])
-    return ids, [{"score": s, "changes": [{"stretch": a, "ids": new} for a, new in c]} for s, c in ranked]
+def encode_texts(texts: list[str], lattice: Lattice, n: int) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
+    """Ids of all texts' best segmentations in a row, where each text's begin, and its ``n`` best as score and changed stretches."""
+    parts = [stretches(" " + text if text else "", lattice.joiners) for text in texts]
+    if new := set(chain.from_iterable(parts)).difference(lattice):
+        lattice.learn(new)
+    bounds = np.cumsum([0, *map(len, parts)])
+    codes = np.fromiter(map(lattice.__getitem__, chain.from_iterable(parts)), np.int64, int(bounds[-1]))
+    begin, scores, costs = lattice.first[codes], lattice.scores[codes], lattice.costs[codes]
+    ends = np.cumsum(np.r_[0, lattice.first[codes + 1] - begin])
+    ids = lattice.ids[np.repeat(begin - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+    return ids, ends[bounds], [_best_of_text(own, scores[a:b], costs[a:b], lattice, n)
+                               for own, a, b in zip(parts, bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
+def _best_of_text(parts: list[str], scores: np.ndarray, costs: np.ndarray, lattice: Lattice, n: int) -> list[dict]:
+    """The ``n`` best segmentations of a text change only the ``n - 1`` stretches where that costs least."""
+    ranked: list[tuple[float, tuple]] = [(float(scores.sum()), ())]
+    cheapest = np.argpartition(costs, n - 1)[:n - 1] if len(costs) > n - 1 else np.arange(len(costs))
+    for at in cheapest[costs[cheapest] < 1e200].tolist():
+        choices = lattice.n_best(parts[at], n)
+        ranked = heapq.nlargest(n, ((score + alt - choices[0][0], changes + ((at, new),) * (k > 0))
+                                    for score, changes in ranked for k, (alt, new) in enumerate(choices)), key=lambda r: r[0])
+    return [{"score": s, "changes": [{"stretch": a, "ids": new} for a, new in c]} for s, c in ranked]
 
 
 _BEST_TYPE = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(
@@ -183,17 +230,14 @@ def encode(docs: DataFrame, pieces: tuple[dict, list[int]], n: int = BEST) -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*pieces)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, ids, best = batch.slice(at, 500), [], []
-                for text in part.column("text"):
-                    if len(lattice) > _CACHE_STRETCHES:
-                        lattice.clear()
-                    one, ranked = encode_text(text.as_py() or "", lattice, n)
-                    ids.append(one)
-                    best.append(ranked)
+            for start, end in row_groups(batch.column("text"), _CHUNK_BYTES):
+                if len(lattice) > _CACHE_STRETCHES:
+                    lattice.clear()
+                part = batch.slice(start, end - start)
+                ids, bounds, best = encode_texts([t or "" for t in part.column("text").to_pylist()], lattice, n)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
-                     pa.array(best, _BEST_TYPE)], names=["doc_id", "ids", "n_tokens", "n_best"])
+                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                     pa.array(np.diff(bounds), pa.int64()), pa.array(best, _BEST_TYPE)], names=["doc_id", "ids", "n_tokens", "n_best"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, n_tokens long, "

@@ -51,12 +51,13 @@ def test_n_best_matches_enumeration():
     lattice = pe.Lattice({n: (i, -rng.random() * 9) for i, n in enumerate(names)}, list(range(100, 356)))
     for _ in range(40):
         text = "".join(rng.choices("abé ", weights=[4, 4, 1, 2], k=rng.randint(1, 8))).strip(" ")
-        ids, ranked = pe.encode_text(text, lattice, 4)
+        ids, bounds, (_, ranked) = pe.encode_texts(["", text], lattice, 4)
+        assert bounds.tolist() == [0, 0, len(ids)]
         want = [(0.0, [])]
         for part in pe.stretches(" " + text if text else ""):
             want = sorted(((s + t, i + j) for s, i in want for t, j in all_segmentations(part, lattice)), reverse=True, key=lambda p: p[0])
         assert [r["score"] for r in ranked] == pytest.approx([s for s, _ in want[:4]])
-        assert ids == want[0][1]
+        assert ids.tolist() == want[0][1]
 
 
 def test_round_trip(spark):

@@ -16,7 +16,7 @@ import hashlib
 import random
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from adoptly.functions import metrics
 from adoptly.operators import tasks
 from adoptly.plans import feature_tables, pca, training
+from adoptly.plans.boosting import Booster
 from adoptly.plans.training import BoostParams, ForestParams
 from adoptly.presets import BINARY_MODES, MODES, MULTICLASS_MODES
 from adoptly.session import finished, input_path
@@ -74,7 +75,10 @@ class AdoptionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/model_{i}")
+            if self.kind == "boosted":
+                m.save(spark, f"{path}/model_{i}")
+            else:
+                m.write().overwrite().save(f"{path}/model_{i}")
         meta = spark.createDataFrame(
             [(self.kind, self.mode, self.feature_names, len(self.models), float(self.threshold))],
             "kind string, mode string, feature_names array<string>, n_models int, threshold double")
@@ -85,8 +89,8 @@ class AdoptionModel:
         meta = spark.read.schema(
             "kind string, mode string, feature_names array<string>, n_models int, threshold double"
         ).json(f"{path}/meta").first()
-        cls = GBTClassificationModel if meta["kind"] == "boosted" else RandomForestClassificationModel
-        models = [cls.load(f"{path}/model_{i}") for i in range(meta["n_models"])]
+        paths = [f"{path}/model_{i}" for i in range(meta["n_models"])]
+        models = [Booster.load(spark, p) if meta["kind"] == "boosted" else RandomForestClassificationModel.load(p) for p in paths]
         return AdoptionModel(meta["kind"], meta["mode"], list(meta["feature_names"]), models, meta["threshold"])
 
 

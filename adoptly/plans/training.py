@@ -7,27 +7,20 @@ come from ``transform`` on each held-out fold and are unioned as one
 DataFrame, so no prediction passes through the driver.
 
 * Random forest: MLlib's multiclass forest with balanced class weights.
-* Boosting, binary: ``GBTClassifier`` with log loss. Early stopping keeps the
-  round with the lowest held-out log loss and stops once ``patience`` rounds
-  pass without a gain: the fit grows in chunks, reading the held-out loss
-  curve with ``evaluateEachIteration``, and the final model is refitted at
-  the best round (fits are deterministic, so its trees equal the first ones).
-  MLlib's own validation stop ends at the first round without a gain and
-  accepts no patience, hence the chunked search.
-* Boosting, multiclass: one binary booster per class (one-vs-rest), each
-  stopped on its own held-out curve; class probabilities are normalised to
-  sum to 1.
+* Boosting: a booster for two classes, or one per class with probabilities
+  normalised to sum to 1. All folds and classes are fitted in one Spark job
+  (``boosting.fit_all``). A fit stops once ``patience`` rounds pass without a
+  lower held-out log loss and keeps the rounds up to the lowest.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -35,18 +28,18 @@ from pyspark.sql import functions as F
 
 from adoptly.functions import metrics
 from adoptly.operators import sampling
+from adoptly.plans import boosting
 from adoptly.presets import MODES
 from adoptly.session import checkpoint
 
 MAX_CONCURRENT_FITS = 16
-FOLD_TABLE_ROWS_PER_PARTITION = 200_000
 FOLDS = 5
 SEED = 42
 
 
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosting parameters; the MLlib mapping is in :meth:`estimator`."""
+    """Boosting parameters."""
 
     learning_rate: float = 0.05
     num_leaves: int = 63
@@ -63,20 +56,6 @@ class BoostParams:
     class_0_weight: float = 5.0          # used when class_weight is custom
     is_unbalance: bool = True            # binary: weight the minority class
 
-    def tree_depth(self) -> int:
-        depth = max(1, math.ceil(math.log2(max(2, self.num_leaves))))
-        if self.max_depth and self.max_depth > 0:
-            depth = min(depth, self.max_depth)
-        return min(depth, 30)
-
-    def estimator(self, rounds: int, label: str, weight: str, seed: int = SEED) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol="features", labelCol=label, weightCol=weight, lossType="logistic",
-            maxIter=rounds, stepSize=self.learning_rate, maxDepth=self.tree_depth(),
-            minInstancesPerNode=self.min_child_samples, subsamplingRate=self.bagging_fraction,
-            featureSubsetStrategy=str(self.feature_fraction) if self.feature_fraction < 1 else "all",
-            seed=seed, checkpointInterval=10)
-
     def as_map(self) -> dict[str, str]:
         return {k: json.dumps(v) for k, v in asdict(self).items()}
 
@@ -121,10 +100,7 @@ def fold_table(train: DataFrame, feature_names: list[str], k: int = FOLDS, seed:
     """Training rows with their fold and feature vector, checkpointed once for all fits."""
     folds = sampling.stratified_folds(train.select("PetID", "label"), "PetID", "label", (), k, seed)
     table = assembled(train, feature_names).join(folds.select("PetID", "fold"), "PetID")
-    # Each boosting round runs a job over this table: size partitions by rows, not by the
-    # shuffle setting, so a small table is not spread into many near-empty tasks.
-    parts = max(1, math.ceil(train.count() / FOLD_TABLE_ROWS_PER_PARTITION))
-    return checkpoint(table.repartition(parts, "PetID"))
+    return checkpoint(table)
 
 
 def with_class_weights(rows: DataFrame, scheme: str, classes: int, w0: float = 5.0) -> DataFrame:
@@ -142,38 +118,7 @@ def with_class_weights(rows: DataFrame, scheme: str, classes: int, w0: float = 5
     return sampling.attach_weights(rows, table.select("label", "weight"), "label")
 
 
-# ---- boosting with patience ----
-
-def fit_boosted(train: DataFrame, val: DataFrame, params: BoostParams, label: str = "label",
-                weight: str = "weight") -> tuple[GBTClassificationModel, int]:
-    """A binary booster stopped at its best held-out round; returns (model, rounds).
-
-    Every round costs a few Spark jobs whatever the data size, so the search
-    fits as few rounds as can show the stop: first ``patience + 1`` (enough
-    when the first round is the best), then at least double the last fit or
-    the best round plus ``patience``, whichever is more.
-    """
-    rounds = min(params.patience + 1, params.max_rounds)
-    val = val if weight in val.columns else val.withColumn(weight, F.lit(1.0))
-    while True:
-        model = params.estimator(rounds, label, weight).fit(train)
-        losses = model.evaluateEachIteration(val)
-        best = int(np.argmin(losses)) + 1
-        if best + params.patience <= rounds or rounds >= params.max_rounds:
-            break
-        rounds = min(max(2 * rounds, best + params.patience), params.max_rounds)
-    if best < model.getNumTrees:
-        model = params.estimator(best, label, weight).fit(train)
-    return model, best
-
-
-def _positive_probability(model, df: DataFrame, out: str) -> DataFrame:
-    m = model.copy()
-    m.setProbabilityCol(f"_prob_{out}").setRawPredictionCol(f"_raw_{out}").setPredictionCol(f"_pred_{out}")
-    scored = m.transform(df)
-    return scored.withColumn(out, vector_to_array(f"_prob_{out}")[1]).drop(
-        f"_prob_{out}", f"_raw_{out}", f"_pred_{out}")
-
+# ---- boosting ----
 
 @dataclass
 class FittedFold:
@@ -184,43 +129,31 @@ class FittedFold:
 
 def boosted_fold_fits(folds: DataFrame, parts: dict[int, DataFrame], n_classes: int, params: BoostParams,
                       fold_ids: list[int]) -> list[FittedFold]:
-    """Fit every (fold, class) booster concurrently on ``parts[fold]``, stopping on the held-out fold."""
+    """Fit every (fold, class) booster on ``parts[fold]``, stopping on the held-out fold."""
     binary = n_classes == 2
-    tasks = [(f, None) for f in fold_ids] if binary else [(f, c) for f in fold_ids for c in range(n_classes)]
-
-    def fit(task):
-        f, c = task
-        train = parts[f]
-        val = folds.where(F.col("fold") == f).withColumn("weight", F.lit(1.0))
-        if binary:
-            scheme = "unbalance" if params.is_unbalance else "none"
-            train = with_class_weights(train, scheme, 2)
-            return fit_boosted(train.withColumn("_y", F.col("label").cast("double")),
-                               val.withColumn("_y", F.col("label").cast("double")), params, "_y")
-        train = with_class_weights(train, params.class_weight, n_classes, params.class_0_weight)
-        y = (F.col("label") == c).cast("double")
-        return fit_boosted(train.withColumn("_y", y), val.withColumn("_y", y), params, "_y")
-
-    fitted = run_concurrently(fit, tasks)
+    scheme = ("unbalance" if params.is_unbalance else "none") if binary else params.class_weight
+    classes = [1] if binary else list(range(n_classes))
+    fitted = boosting.fit_all(
+        {f: (with_class_weights(parts[f], scheme, n_classes, params.class_0_weight), folds.where(F.col("fold") == f))
+         for f in fold_ids}, classes, params, SEED)
+    # A fold without any rows has no fit of its own; it scores evenly.
+    even = boosting.fit_booster(*[np.zeros((0, 1)), np.zeros(0), np.zeros(0), np.zeros((0, 1)), np.zeros(0)], params)
     out = []
     for f in fold_ids:
-        pairs = [fitted[i] for i, t in enumerate(tasks) if t[0] == f]
-        out.append(FittedFold(f, [p[0] for p in pairs], [p[1] for p in pairs]))
+        models = [fitted.get((f, c), even) for c in classes]
+        out.append(FittedFold(f, models, [m.rounds for m in models]))
     return out
 
 
 def boosted_probabilities(models: list, rows: DataFrame) -> DataFrame:
-    """Adds ``probability``: a double for one binary model, a normalised array for one-vs-rest."""
+    """Adds ``probability``: a double for one binary model, a normalised array for one model per class."""
+    raw = [m.probability(F.col("features")) for m in models]
     if len(models) == 1:
-        return _positive_probability(models[0], rows, "probability")
-    out = rows
-    for c, m in enumerate(models):
-        out = _positive_probability(m, out, f"_p{c}")
-    raw = F.array(*[F.col(f"_p{c}") for c in range(len(models))])
-    total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-    even = F.array(*[F.lit(1.0 / len(models))] * len(models))
-    probs = F.when(total > 0, F.transform(raw, lambda x: x / total)).otherwise(even)
-    return out.withColumn("probability", probs).drop(*[f"_p{c}" for c in range(len(models))])
+        return rows.withColumn("probability", raw[0])
+    total = F.aggregate("_raw", F.lit(0.0), lambda a, x: a + x)
+    return (rows.withColumn("_raw", F.array(*raw))
+            .withColumn("probability", F.transform("_raw", lambda x: F.when(total > 0, x / total).otherwise(1.0 / len(models))))
+            .drop("_raw"))
 
 
 # ---- forests ----

@@ -4,7 +4,8 @@ Every item of the benchmark has one fingerprint. Windows of the item's size
 slide over each text; an index on parts of the fingerprint returns every item
 within the Hamming radius, since two fingerprints that differ in few bits agree
 nearly everywhere in at least one part. Candidates count only if the weighted
-Jaccard similarity of their word shingles is high enough.
+Jaccard similarity of their word shingles is high enough. Letter case does not
+count: both sides are case-folded first.
 
 Windows without any shingle of the benchmark cannot be similar, so a vectorised
 look-up of shingle hashes decides first where windows are worth making.
@@ -34,6 +35,11 @@ _CHUNK_BYTES = 8 << 20
 _BITS = np.array([bin(i).count("1") for i in range(1 << 16)], dtype=np.uint8)
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    """Texts without letter case, in every script; word borders stay. A null text is empty."""
+    return pa.array([(t or "").casefold() for t in texts.to_pylist()], pa.large_string())
+
+
 def _shingles(text_words: np.ndarray, size: int) -> np.ndarray:
     """Shingle hashes of one text; fewer words than a shingle make one."""
     return words.window_hashes(text_words, min(size, max(1, len(text_words))))
@@ -85,8 +91,7 @@ class _Benchmark:
 
     def __init__(self, items: list[tuple[int, str]], shingle: int, least: float, radius: int):
         self.shingle, self.least = shingle, least
-        column = pa.array([t or "" for _, t in items], pa.string())
-        data, offsets = words.text_buffer(column)
+        data, offsets = words.text_buffer(_folded(pa.array([t for _, t in items], pa.string())))
         starts, ends, first = words.word_spans(data, offsets)
         hashes = words.word_hashes(data, starts, ends)
         self.ids, self.bags, self.sizes = [], [], []
@@ -109,7 +114,7 @@ class _Benchmark:
         """(row, item, similarity, start, size) of every item found in a column of texts."""
         rows = []
         for begin, end in words.row_groups(texts, _CHUNK_BYTES):
-            data, offsets = words.text_buffer(texts.slice(begin, end - begin))
+            data, offsets = words.text_buffer(_folded(texts.slice(begin, end - begin)))
             starts, ends, first = words.word_spans(data, offsets)
             hashes = words.word_hashes(data, starts, ends)
             places = {n: np.flatnonzero(_member(words.window_hashes(hashes, n), known)) for n, known in self.known.items()}

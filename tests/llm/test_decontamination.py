@@ -46,6 +46,15 @@ def test_matches_brute_force(spark):
     assert dc.find_benchmark_passages(d, b.limit(0)).count() == 0
 
 
+def test_letter_case_does_not_hide_a_passage(spark):
+    item = "Die Straße nach Évora führt über Ärmel und Öfen an ΛΌΓΟΣ vorbei bis zum alten Tor"
+    docs = spark.createDataFrame([(1, f"Before {item.upper()} after"), (2, f"before {item.lower()} after"), (3, "Nothing of it")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert sorted((r.doc_id, r.similarity, r.start_word) for r in dc.find_benchmark_passages(docs, benchmark).collect()) == [(1, 1.0, 1), (2, 1.0, 1)]
+    assert [r.doc_id for r in dc.drop_contaminated(docs, benchmark).collect()] == [3]
+
+
 def test_index_returns_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 256, (80, 8)).astype(np.uint8)

@@ -1,10 +1,11 @@
 """Main text of web pages by consensus on where a host keeps it.
 
-A page's containers are scored by the running text they hold. Each page votes
-for its best container under a generalised path (tags with their classes,
-numbers removed); Spark adds the votes per host. Pages are then read again by
-the winning path, so a page whose own text is short or unusual still follows
-its host's layout.
+A page's containers are scored by the running text they hold. From the best one
+the main text grows outwards for as long as a container adds only more of it,
+such as a title or a lead. Each page votes for all containers that hold exactly
+this text, under generalised paths (tags with their classes, numbers removed);
+Spark adds the votes per host. Pages are then read again by the winning path, so
+a page whose own text is short or unusual still follows its host's layout.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from adoptly.sources.tables import table_path
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# The last part of an article's path: its tag, or a class that says so.
+_ARTICLE = re.compile(r"(?:^|/)main(?:\.[^/]*)?$|article[^/]*$")
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -29,7 +33,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
 CONTAINERS = {"article", "body", "center", "div", "dl", "main", "ol", "section", "table", "tbody", "td", "tr", "ul"}
-# Elements and class words that never hold main text.
+# Elements that never hold main text, and words that name such elements.
 BOILERPLATE_TAGS = {"aside", "button", "datalist", "dialog", "footer", "form", "head", "header", "menu", "nav", "object",
                     "select", "svg"}
 BOILERPLATE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -37,25 +41,45 @@ BOILERPLATE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner"
                      "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo",
                      "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                      "subscribe", "toolbar", "widget", "widgets"}
+# Words that a boilerplate name may have besides; any other word, as in no-sidebar or entry-header, gives it another meaning.
+_NEUTRAL_WORDS = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "global", "icons", "inner",
+                  "item", "items", "links", "list", "main", "post", "posts", "section", "signup", "site", "slot", "top", "unit",
+                  "wrap", "wrapper"}
+# A header named otherwise, such as post-header, belongs to the text below it.
+_SITE_WORDS = {"bar", "global", "main", "site", "top"}
+# Whatever their classes say, these hold the page or its main text.
+_NEVER_BOILERPLATE = {"article", "body", "html", "main"}
 # An article's own header holds its title.
 _KEPT_IN_ARTICLE = {"header"}
+_TITLES = {"h1"}
+
+Block = tuple[tuple[str, ...], str, int, bool]
+
+
+@lru_cache(maxsize=10_000)
+def _names_boilerplate(name: str) -> bool:
+    """Whether a whole class name, id or role stands for boilerplate."""
+    words = set(re.split(r"[\W\d_]+", name)) - {""}
+    found = words & BOILERPLATE_WORDS
+    return bool(found) and words - found <= (_SITE_WORDS if found == {"header"} else _NEUTRAL_WORDS)
 
 
 def _block(parts: list[str]) -> str:
     return " ".join("".join(parts).split())
 
 
-def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Text blocks of a page outside boilerplate: the paths of all containers around one, its text, letters in links."""
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
+def read_blocks(page: str) -> list[Block]:
+    """Text blocks of a page outside boilerplate: the paths of all containers around one, its text, letters in links, whether it is a title."""
+    blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], bool]] = [("", ("body",), False)]  # tag, container paths so far, boilerplate
     parts: list[str] = []
     linked = link_depth = at = 0
+    title = False
 
     def flush() -> None:
         nonlocal linked
         if parts and not stack[-1][2] and (text := _block(parts)):
-            blocks.append((stack[-1][1], text, linked))
+            blocks.append((stack[-1][1], text, linked, title))
         parts.clear()
         linked = 0
 
@@ -85,12 +109,15 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag == "a":
             link_depth = max(0, link_depth + (-1 if closing else 1))
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)).lower() if attributes and not closing else ""
-        words = set(re.split(r"[^a-z]+", names)) if names else set()
-        drop = bool(words & BOILERPLATE_WORDS) or bool(attributes and not closing and _HIDDEN.search(attributes))
+        _, path, dropped = stack[-1]
+        own = _KEPT_IN_ARTICLE if not closing and (names or tag in _KEPT_IN_ARTICLE) and any(map(_ARTICLE.search, path)) else ()
+        drop = tag not in _NEVER_BOILERPLATE and any(_names_boilerplate(n) for n in names.split() if n not in own)
+        drop = drop or bool(attributes and not closing and tag not in ("html", "body") and _HIDDEN.search(attributes))
         if tag in INLINE and not drop and not (closing and any(t == tag for t, _, _ in stack[1:])):
             continue
         if tag not in INLINE:
             flush()
+            title = tag in _TITLES and not closing
         if tag in VOID:
             continue
         if closing:
@@ -101,9 +128,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                     del stack[depth:]
                     break
             continue
-        _, path, dropped = stack[-1]
-        in_article = any(re.split(r"[/.]", p)[-1] == "article" or "article" in p.rsplit("/", 1)[-1] for p in path)
-        drop = drop or (tag in BOILERPLATE_TAGS and not (tag in _KEPT_IN_ARTICLE and in_article))
+        drop = drop or (tag in BOILERPLATE_TAGS and tag not in own)
         if tag in CONTAINERS and tag != "body":
             kind = ".".join([tag, *sorted(w for w in re.sub(r"\d+", "", names).split() if w)])
             path = (*path, f"{path[-1]}/{kind}")
@@ -115,23 +140,45 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return blocks
 
 
-def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, float] | None:
+def best_container(blocks: list[Block]) -> tuple[str, float] | None:
     """The container path with most running text, counted fully near the text and less the further up it lies."""
     scores: dict[str, float] = {}
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         weight = max(0, len(text) - 2 * linked)
         for up, container in enumerate(reversed(path)):
             scores[container] = scores.get(container, 0.0) + weight * 0.9 ** up
     return max(scores.items(), key=lambda s: (s[1], s[0])) if scores else None
 
 
+def main_containers(blocks: list[Block]) -> tuple[list[str], float]:
+    """All containers that hold exactly the page's main text, from the inside out, and the score of the best one.
+
+    A container around the best one adds only main text if nothing new is mostly
+    links and all of it is a title, stands in the container itself or, in an
+    article, in any part of it.
+    """
+    if (best := best_container(blocks)) is None:
+        return [], 0.0
+    around = next(path for path, *_ in blocks if best[0] in path)
+    held = [best[0]]
+    for outer in reversed(around[:around.index(best[0])]):
+        new = [b for b in blocks if outer in b[0] and held[-1] not in b[0]]
+        if any(2 * linked > len(text) or not (title or path[-1] == outer or _ARTICLE.search(outer)) for path, text, linked, title in new):
+            break
+        if new:
+            held = []
+        held.append(outer)
+    return held, best[1]
+
+
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            if (best := best_container(read_blocks(page.as_py() or ""))) is not None:
-                # Each page has one vote, a little more for more text.
-                votes[host, best[0]] = votes.get((host, best[0]), 0.0) + 1 + min(1.0, best[1] / 10_000)
+            held, score = main_containers(read_blocks(page.as_py() or ""))
+            for path in held:
+                # Each page has one vote for a container, a little more for more text.
+                votes[host, path] = votes.get((host, path), 0.0) + 1 + min(1.0, score / 10_000)
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
                                           pa.array(list(votes.values()), pa.float64())], names=["host", "path", "votes"])
 
@@ -141,9 +188,9 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, path in zip(batch.column("html"), batch.column("path").to_pylist()):
             blocks = read_blocks(page.as_py() or "")
-            inside = [text for around, text, _ in blocks if path in around]
-            if not inside and (own := best_container(blocks)) is not None:
-                inside = [text for around, text, _ in blocks if own[0] in around]
+            inside = [text for around, text, *_ in blocks if path in around]
+            if not inside and (own := main_containers(blocks)[0]):
+                inside = [text for around, text, *_ in blocks if own[0] in around]
             texts.append("\n".join(inside))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
@@ -161,7 +208,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
     votes = (rows.select("host", "html").mapInArrow(_vote, "host string, path string, votes double")
              .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
-    winners = votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6), "path")).alias("best")).select("host", "best.path")
+    # Of containers with equal votes the innermost wins; its path is the longest.
+    winners = votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6), F.length("path"), "path")).alias("best")).select("host", "best.path")
     return (rows.join(winners, "host", "left").select("page_id", "url", "html", "path")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 

@@ -34,3 +34,25 @@ def test_host_consensus_overrules_an_odd_page(spark):
 def test_article_header_keeps_its_title():
     blocks = he.read_blocks("<header>Site</header><article><header><h1>Head</h1></header><p>Body</p></article>")
     assert [b[1] for b in blocks] == ["Head", "Body"]
+
+
+def test_title_and_lead_beside_the_text_are_kept(spark):
+    text = "Running text of the page. " * 80
+    pages = [f"<body><div class=page><article><h1>A title</h1><p>A lead</p><div class=content><p>{text}</p></div></article>"
+             "<div class=bio><p>About the site</p></div></div></body>",
+             f"<body><div class=page><article><div class=content><p>{text}</p></div></article></div></body>",
+             f"<body><div class=post><div class=top><h1>A title</h1></div><div class=text><p>{text}</p></div></div><div class=more>More</div></body>"]
+    df = spark.createDataFrame([(i, f"http://{'b' if i == 2 else 'a'}.example/", p) for i, p in enumerate([*pages, pages[1]])],
+                               "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n") for r in he.extract_main_text(df).collect()}
+    assert got == {0: ["A title", "A lead", text.strip()], 1: [text.strip()], 2: ["A title", text.strip()], 3: [text.strip()]}
+
+
+def test_only_whole_class_names_mark_boilerplate():
+    kept = ["<html class='cookies'><body class='no-sidebar'>{}</body></html>", "<body class='sidebar'><main class='widget'>{}</main></body>",
+            "<article class='related'>{}</article>", "<div class='has-sidebar'>{}</div>",
+            "<article><header class='entry-header'>{}</header></article>", "<main><header class='header'>{}</header></main>",
+            "<div class='post-header'>{}</div>"]
+    assert [[b[1] for b in he.read_blocks(page.format("<p>Text</p>"))] for page in kept] == [["Text"]] * len(kept)
+    dropped = ["sidebar", "cookie-notice", "site-footer", "share_buttons", "post-comments", "big ad-slot-3"]
+    assert [he.read_blocks(f"<article><div class='{name}'><p>Text</p></div></article>") for name in dropped] == [[]] * len(dropped)

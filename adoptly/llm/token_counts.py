@@ -25,12 +25,13 @@ class LongestMatch(dict):
     """Number of pieces per word, computed on first use; a word that pieces cannot cover counts as -1.
 
     ``vocabulary`` marks pieces that begin a word with ``WORD_START``; all
-    others continue one.
+    others continue one. The mark may be a piece of its own, which any
+    continuing piece can follow.
     """
 
     def __init__(self, vocabulary: Iterable[str]):
         super().__init__()
-        pieces = {p for p in vocabulary if p and p != WORD_START}
+        pieces = {p for p in vocabulary if p}
         children: list[dict[str, int]] = [{}, {}]
         ends = {0: False, 1: False}
         for piece in pieces:
@@ -42,6 +43,8 @@ class LongestMatch(dict):
             ends[node] = True
         # Breadth first, so a parent's link is known before its children need it. -1 is no link.
         fail, popped, queue = [-1] * len(children), [0] * len(children), [0, 1]
+        if ends[0]:
+            fail[0], popped[0] = 1, 1
         for node in queue:
             for letter, child in children[node].items():
                 queue.append(child)

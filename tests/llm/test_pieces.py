@@ -28,6 +28,22 @@ def test_linear_counts_match_greedy_search():
             assert pieces[word] == greedy(word, vocab), (word, vocab)
 
 
+def test_bare_word_start_counts_as_a_piece(spark):
+    rng = random.Random(5)
+    for _ in range(60):
+        vocab = {("▁" if rng.random() < .4 else "") + "".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(9)} | {"▁"}
+        pieces = tc.LongestMatch(vocab)
+        for _ in range(120):
+            word = "".join(rng.choices("abc", k=rng.randint(1, 11)))
+            at, want = 0, 0
+            while 0 <= at <= len(word):
+                at = next((end for end in range(len(word) + 1, at, -1) if ("▁" + word)[at:end] in vocab), -1)
+                want = want + 1 if at > 0 else -1
+            assert pieces[word] == want, (word, vocab)
+    docs = spark.createDataFrame([(1, "日本語 本")], "doc_id long, text string")
+    assert [tuple(r) for r in tc.count_tokens(docs, ["▁", "▁本", "日本", "語"]).collect()] == [(1, 2, 4, 0)]
+
+
 def test_token_counts_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, 1), (2, "", 1), (3, "ab abb\n xy a", 1), (3, "a " * 9000, 1)], "doc_id long, text string, n_words int")
     got = sorted(tuple(r) for r in tc.count_tokens(docs, ["▁a", "▁ab", "b"]).collect())

@@ -156,22 +156,50 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     return ToxicityModel(weights, rate, prior)
 
 
+def _new_evidence(tokens: list[str], values: np.ndarray) -> np.ndarray:
+    """Weights without those of words that a passage repeats, since a word said over and over says nothing new.
+
+    A word counts again in the next passage, and in the same one after other
+    words have cost as much as the new ones had brought.
+    """
+    out = values.copy()
+    for start, end, _ in maximal_passages(values):
+        met: set[str] = set()
+        total, last = 0.0, start
+        for at in (np.flatnonzero(values[start:end] > 0) + start).tolist():
+            total += float(values[last:at].clip(max=0).sum())
+            if total <= 0:
+                met.clear()
+                total = 0.0
+            if tokens[at] in met:
+                out[at] = -WORD_COST
+            else:
+                met.add(tokens[at])
+                total += values[at]
+            last = at + 1
+    return out
+
+
+def _evidence(sums: np.ndarray, n_words: int, model: ToxicityModel) -> float:
+    """What the passages say beyond chance, by the number of them that says most.
+
+    Each of k passages is held against a clean text of a k-th of the length, so
+    a text that is toxic all along scores no less for being long. All but the
+    best one must outweigh the prior on their own.
+    """
+    k = np.arange(1, len(sums) + 1)
+    return float(np.max(np.cumsum(np.sort(sums)[::-1]) - k * np.log1p(model.rate * n_words / k) + (k - 1) * model.prior))
+
+
 def _judge(text: str | None, weights: _Weights) -> tuple[int, float, list[dict]]:
     """Words, score and passages of one text."""
     tokens, model = _words(text), weights.model
     if len(weights) > _CACHE_WORDS:
         weights.clear()
     values = np.fromiter(map(weights.__getitem__, tokens), dtype=np.float64, count=len(tokens))
-    met: set[str] = set()
-    for at in np.flatnonzero(values > 0).tolist():  # a word repeated over and over says nothing new
-        if tokens[at] in met:
-            values[at] = -WORD_COST
-        met.add(tokens[at])
-    found = maximal_passages(values)
+    found = maximal_passages(_new_evidence(tokens, values))
     chance = math.log1p(model.rate * len(tokens))
-    sums = sorted((s for _, _, s in found), reverse=True)
-    more = sum(max(0.0, s - chance + model.prior) for s in sums[1:])
-    evidence = sums[0] - chance + more if sums else -chance
+    evidence = _evidence(np.array([s for _, _, s in found]), len(tokens), model) if found else -chance
     score = 1 / (1 + math.exp(-max(-500.0, min(500.0, evidence + model.prior))))
     return len(tokens), score, [{"start": s, "end": e, "score": w} for s, e, w in found if w > chance]
 
@@ -192,7 +220,8 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score is the chance that the text is toxic: the prior odds times the
     evidence of its best passage beyond what a clean text of its length shows,
-    and of all further passages that would outweigh the prior on their own.
+    and of all further passages that would outweigh the prior on their own. A
+    passage may repeat the words of an earlier one.
     A null or empty text has no passages and a low score; other columns are ignored.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,6 +47,23 @@ def test_held_out_accuracy(spark):
     assert sum(got[i] == truth[i] for i in got) >= 0.98 * len(got)
 
 
+def test_passages_that_share_their_insults_are_all_found():
+    # Insults are made up for the test.
+    model = toxicity.ToxicityModel({"zogg": 4.0, "zogger": 4.0, "zoggish": 4.0}, 0.05, -2.0)
+    weights = toxicity._Weights(model)
+    abuse, clean = "zogg you zogger and zoggish", "plain words " * 30
+    _, score, found = toxicity._judge((abuse + " " + clean) * 5, weights)
+    assert [(p["start"], p["end"]) for p in found] == [(65 * i, 65 * i + 5) for i in range(5)] and score > 0.99
+    # A long first passage does not hide a short one behind it.
+    rich = toxicity.ToxicityModel(model.weights | {f"zogg{c}": 4.0 for c in "abcdefghijklmnopqrst"}, 0.05, -2.0)
+    text = " ".join(f"zogg{c}" for c in "abcdefghijklmnopqrst") + " plain" * 30 + " zogga zoggb zoggc"
+    assert len(toxicity._judge(text, toxicity._Weights(rich))[2]) == 2
+    # Toxic all along: the score does not fall with the length.
+    scores = [toxicity._judge("zogg you zogger and so on it goes " * n, weights)[1] for n in (1, 100, 10_000)]
+    assert scores == sorted(scores) and scores[-1] > 0.9
+    assert toxicity._judge("zogg " * 5000, weights)[1] < toxicity.THRESHOLD
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "zogg " * 5000, 1), (3, "zogg " * 5000, 1)], "doc_id long, text string, score int")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -16,9 +16,15 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    first = simhash_dedup.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of every near-duplicate group, the one with the smallest id; null ids come last.
+
+    Merged sources reuse ids, so a row is known by its id and text together.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash_dedup.near_duplicates(keyed, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = (keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row"))
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,3 +37,11 @@ def test_stages_act_on_what_they_find_and_keep_the_rest(spark, tmp_path):
     assert masked[1].text == clean[1] and len(masked) == len(ids) - 1
     if "TOKENIZER_DIR" in os.environ:
         assert cs.encode_pieces(spark, kept, folder).where("n_tokens > 0").count() == len(ids) - 2
+
+
+def test_rows_that_share_an_id_or_have_none_are_kept_by_their_text(spark):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("bcdfgaeiou", k=5)) for _ in range(40)) for _ in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[4]), (7, texts[4]), (9, texts[5]), (8, texts[5])]
+    kept = cs.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 1, 3, 4, 6, 8)], key=str)

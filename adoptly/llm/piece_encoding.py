@@ -5,6 +5,7 @@ line breaks and, in most vocabularies, between letters and marks. Per stretch, a
 letter. Those scores are exact heuristics for an A* search from the end of the
 stretch, which therefore completes segmentations in order of their score. The
 N best of a whole text combine those of the few stretches where a change costs least.
+A very long stretch is read once instead, with the N best up to every letter.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 
@@ -29,8 +32,9 @@ _STRETCH = re.compile(r" *[^ \n]+| +|\n")
 # Finer, for texts whose letters and digits no piece holds beside a mark.
 _FINE_STRETCH = re.compile(r" *(?:\w+|[^\w \n]+)| +|\n")
 _LETTER_BY_MARK = re.compile(r"[^\W_][^\w ]|[^\w ][^\W_]")
-_LONGEST_STRETCH = 256
+_LONG_STRETCH = 256
 _CACHE_STRETCHES = 500_000
+_CACHE_IDS = 8_000_000
 # Texts are encoded in chunks of this many bytes.
 _CHUNK_BYTES = 2 << 20
 # Enough for any code point.
@@ -94,7 +98,16 @@ class Lattice(dict):
     def learn(self, new: Iterable[str]) -> None:
         """Number new stretches and segment them, those of similar length together."""
         ids, counts, scores, costs = [], [], [self.scores], [self.costs]
-        for bits, group in groupby(sorted(new, key=len), lambda s: max(2, (len(s) - 1).bit_length())):
+        new = sorted(new, key=len)
+        short = bisect_right(new, _LONG_STRETCH, key=len)
+        for text in new[short:]:
+            (score, own), *more = self.scan(text, 2)
+            self[text] = len(self)
+            ids += own
+            counts.append(len(own))
+            scores.append([score])
+            costs.append([score - more[0][0] if more else 1e300])
+        for bits, group in groupby(new[:short], lambda s: max(2, (len(s) - 1).bit_length())):
             group = list(group)
             sizes = np.array([len(s) for s in group])
             best, second, came, piece = self.forward(np.array(group, f"U{1 << bits}").view(np.uint32).reshape(len(group), -1), sizes)
@@ -159,8 +172,32 @@ class Lattice(dict):
         if text[end - 1] not in self.pieces:
             yield end - 1, self.worst, [self.single[b] for b in text[end - 1].encode()]
 
+    def scan(self, text: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations (score, ids), best first, in time and memory linear in the length."""
+        # Per letter: the scores of the n best up to it, where the last piece of each starts and which of the n best it follows.
+        scores, starts, ranks = array("d", [0.0] + [-1e300] * (n - 1)), array("q", [0] * n), array("q", [0] * n)
+        for end in range(1, len(text) + 1):
+            top = heapq.nlargest(n, ((before + score, start, rank) for start, score, _ in self.edges(text, end)
+                                     for rank, before in enumerate(scores[start * n:start * n + n]) if before > -1e299))
+            top += [(-1e300, 0, 0)] * (n - len(top))
+            for column, values in zip((scores, starts, ranks), zip(*top)):
+                column.extend(values)
+        out = []
+        for rank, score in enumerate(scores[-n:]):
+            at, own = len(text), []
+            while at and score > -1e299:
+                start, rank = starts[at * n + rank], ranks[at * n + rank]
+                found = self.pieces.get(text[start:at])
+                own += (found[0],) if found else [self.single[b] for b in reversed(text[start:at].encode())]
+                at = start
+            if not at:
+                out.append((score, own[::-1]))
+        return out
+
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations (score, ids), best first, by A* from the end."""
+        if len(text) > _LONG_STRETCH:
+            return self.scan(text, n)
         if len(self.ranked.get(text, ())) >= n:
             return self.ranked[text][:n]
         if len(self.ranked) > _CACHE_RANKED:
@@ -182,11 +219,8 @@ class Lattice(dict):
 
 
 def stretches(text: str, joiners: Iterable[str] = ("",)) -> list[str]:
-    """Cut a text where no piece can cross; a very long stretch is cut into parts of bounded length."""
-    found = (_STRETCH if any(j in text for j in joiners) else _FINE_STRETCH).findall(text)
-    if found and max(map(len, found)) > _LONGEST_STRETCH:
-        found = [s[i:i + _LONGEST_STRETCH] for s in found for i in range(0, len(s), _LONGEST_STRETCH)]
-    return found
+    """Cut a text where no piece can cross."""
+    return (_STRETCH if any(j in text for j in joiners) else _FINE_STRETCH).findall(text)
 
 
 def encode_texts(texts: list[str], lattice: Lattice, n: int) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
@@ -231,7 +265,7 @@ def encode(docs: DataFrame, pieces: tuple[dict, list[int]], n: int = BEST) -> Da
         lattice = Lattice(*pieces)
         for batch in batches:
             for start, end in row_groups(batch.column("text"), _CHUNK_BYTES):
-                if len(lattice) > _CACHE_STRETCHES:
+                if len(lattice) > _CACHE_STRETCHES or len(lattice.ids) > _CACHE_IDS:
                     lattice.clear()
                 part = batch.slice(start, end - start)
                 ids, bounds, best = encode_texts([t or "" for t in part.column("text").to_pylist()], lattice, n)

@@ -76,6 +76,23 @@ def test_n_best_matches_enumeration():
         assert ids.tolist() == want[0][1]
 
 
+def test_long_stretches_are_segmented_whole():
+    rng = random.Random(3)
+    names = ["a", "b", "ab", "ba", "aab", "bb", "abba", " a", " "]
+    lattice = pe.Lattice({n: (i, -1 - rng.random() * 9) for i, n in enumerate(names)}, list(range(100, 356)))
+    for size in (255, 256, 257, 700, 3000):
+        text = "".join(rng.choices("abé", weights=[9, 9, 1], k=size))
+        best = [0.0]
+        for end in range(1, size + 2):
+            best.append(max(best[start] + score for start, score, _ in lattice.edges(" " + text, end)))
+        ids, _, ((first, *more),) = pe.encode_texts([text], lattice, 4)
+        assert first["score"] == pytest.approx(best[-1]) and len(more) == 3
+        score = {i: s for i, s in lattice.pieces.values()}
+        assert sum(score.get(i, lattice.worst / 2) for i in ids.tolist()) == pytest.approx(best[-1])  # é is two bytes
+    short = "".join(rng.choices("abé", k=40))
+    assert [s for s, _ in lattice.scan(short, 6)] == pytest.approx([s for s, _ in lattice.n_best(short, 6)])
+
+
 def test_round_trip(spark):
     texts = [None, "", " ", "Hello  world\n\n tab\there ▁ mark", "日本語 ça 👍", "x" * 1000, "a b " * 3000, "\n", "end "]
     pieces = {c: (i, -1.0 - i) for i, c in enumerate([" ", "a", "b", " a", "He", "llo", "  ", "o", "x", "xx"])}, list(range(100, 356))

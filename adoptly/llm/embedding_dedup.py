@@ -1,8 +1,9 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Every tree splits the vectors recursively along random directions at medians,
-and vectors close to a split go to both sides. Vectors are compared within
-leaves; what any tree finds is united. Leaves only return the links that hold
+and vectors close to a split go to both sides. Leaves that stay large, as in a dense
+region, are split on at their own medians. All vectors of a leaf are compared;
+what any tree finds is united. Leaves only return the links that hold
 their groups together. Afterwards the members of each component are compared in
 blocks to count every direct link, so no list of pairs is ever written.
 """
@@ -191,6 +192,42 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, trees: int
         F.coalesce(F.col("component") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
+def _split_large_leaves(placed: DataFrame, vectors: DataFrame, width: int, trees: int) -> DataFrame:
+    """``placed`` (leaf, id) with leaves of more than three times ``LEAF_VECTORS`` split on, each at its own medians."""
+    most = 3 * LEAF_VECTORS
+    large = placed.groupBy("leaf").count().where(F.col("count") > most)
+    largest = large.agg(F.max("count")).first()[0]
+    if largest is None:
+        return placed
+    # One level more than halving takes, for the vectors that go to both sides.
+    levels = math.ceil(math.log2(largest / most)) + 1
+
+    def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = np.stack([np.random.default_rng([tree, 1]).standard_normal((width, levels)) for tree in range(trees)])
+        for batch in batches:
+            tree = batch.column("leaf").to_numpy() % trees
+            unit, spots = _unit(batch.column("vector")), np.empty((len(batch), levels))
+            for t in np.unique(tree):
+                spots[tree == t] = unit[tree == t] @ directions[t]
+            yield pa.RecordBatch.from_arrays([batch.column("leaf"), batch.column("id"), pa.array(list(spots), pa.list_(pa.float64()))],
+                                             names=["leaf", "id", "spots"])
+
+    rows = (placed.join(large.select("leaf"), "leaf", "left_semi").join(vectors.select("id", "vector"), "id").select("leaf", "id", "vector")
+            .mapInArrow(project, "leaf long, id long, spots array<double>").withColumn("spills", F.lit(0)))
+    rows = checkpoint(rows)
+    for level in range(levels):
+        spot = F.col("spots")[level]
+        cuts = rows.groupBy("leaf").agg(F.count("*").alias("n"), F.percentile_approx(
+            spot, [0.5 - SPILL / 2, 0.5, 0.5 + SPILL / 2], 1000).alias("cuts")).where(F.col("n") > most).drop("n")
+        near = spot.between(F.col("cuts")[0], F.col("cuts")[2]) & (F.col("spills") < MOST_SPILLS)
+        sides = (F.when(F.col("cuts").isNull(), F.array(F.lit(-1))).when(near, F.array(F.lit(0), F.lit(1)))
+                 .otherwise(F.array((spot > F.col("cuts")[1]).cast("int"))))
+        rows = checkpoint(rows.join(cuts, "leaf", "left").withColumn("sides", sides).select("*", F.explode("sides").alias("side")).select(
+            F.when(F.col("side") < 0, F.col("leaf")).otherwise(F.xxhash64("leaf", "side")).alias("leaf"), "id", "spots",
+            (F.col("spills") + F.size("sides") - 1).alias("spills")))
+    return checkpoint(placed.join(large.select("leaf"), "leaf", "left_anti").unionByName(rows.select("leaf", "id")))
+
+
 def _forest_links(vectors: DataFrame, sample: np.ndarray, depth: int, cosine: float, trees: int) -> DataFrame:
     """Links (src, dst) that hold together the near vectors of every leaf of every tree."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,10 +239,14 @@ def _forest_links(vectors: DataFrame, sample: np.ndarray, depth: int, cosine: fl
                 yield pa.RecordBatch.from_arrays([pa.array(leaf * trees + t), batch.column("id").take(pa.array(row))], names=["leaf", "id"])
 
     placed = checkpoint(vectors.select("id", "vector").mapInArrow(run, "leaf long, id long"))
-    # A leaf that splits cannot thin out is dealt into groups at random, in each tree anew; together they connect it.
-    sizes = placed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / (3 * LEAF_VECTORS)).alias("parts"))
-    part = F.pmod(F.xxhash64("id", "leaf"), F.col("parts"))
-    grouped = placed.join(sizes, "leaf").select("id", F.xxhash64("leaf", part).alias("grp")).join(vectors.select("id", "vector"), "id")
+    placed = _split_large_leaves(placed, vectors, sample.shape[1], trees)
+    # A leaf that splits cannot thin out is dealt into blocks, and every two blocks are compared.
+    blocks = F.when(F.col("count") > 3 * LEAF_VECTORS, F.ceil(F.col("count") / (1.5 * LEAF_VECTORS))).otherwise(1).cast("int")
+    sizes = placed.groupBy("leaf").count().select("leaf", blocks.alias("blocks"))
+    dealt = placed.join(sizes, "leaf").withColumn("block", F.pmod(F.xxhash64("id", "leaf"), "blocks").cast("int"))
+    grouped = (dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).where("blocks = 1 or block <> other")
+               .select("id", F.xxhash64("leaf", F.least("block", "other"), F.greatest("block", "other")).alias("grp"))
+               .join(vectors.select("id", "vector"), "id"))
     return (grouped.select("grp", "id", "vector").repartition("grp").sortWithinPartitions("grp")
             .mapInArrow(_stars(cosine), "src long, dst long").distinct())
 

@@ -36,6 +36,21 @@ def test_finds_planted_groups(spark, monkeypatch):
     assert got[2005] == (1, 2005) and got[2006] == (1, 2005)
 
 
+def test_near_pairs_in_large_leaves_meet(spark, monkeypatch):
+    monkeypatch.setattr(ed, "LEAF_VECTORS", 40)
+    rng = np.random.default_rng(4)
+    first = rng.standard_normal((900, 24))
+    both = np.vstack([first, first + 0.1 * rng.standard_normal(first.shape)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "id long, vector array<double>")
+    unit = both / np.linalg.norm(both, axis=1, keepdims=True)
+    pairs = {(i, i + 900) for i in range(900)}
+    # One split leaves about a thousand vectors to a leaf.
+    found = {tuple(r) for r in ed._forest_links(df, unit, 1, 0.9, 12).collect()}
+    assert found <= pairs and len(found) > 0.97 * len(pairs)
+    monkeypatch.setattr(ed, "_split_large_leaves", lambda placed, *_: placed)
+    assert len(ed._forest_links(df, np.zeros((1, 24)), 1, 0.9, 1).collect()) > 0.75 * len(pairs)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert ed.near_duplicate_vectors(df).count() == 0

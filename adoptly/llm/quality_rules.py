@@ -30,9 +30,10 @@ from adoptly.sources.tables import table_path
 
 # At most this many labelled texts fit the rules, the lowest by a hash of their id.
 FIT_TEXTS = 50_000
+FIT_PARTITIONS = 4
 TREES = 20
 DEPTH = 3
-PENALTY = 0.002
+PENALTY = 0.0005
 THRESHOLD = 0.3
 _CHUNK_BYTES = 1 << 20
 
@@ -162,7 +163,8 @@ def fit_on_labels(statistics: DataFrame, labels: DataFrame) -> RuleEnsemble:
     sample = (labels.where(~held_out() & F.col("quality").isin(0, 1)).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest")).where("quality = highest")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS).drop("highest"))
-    return fit_rules(checkpoint(statistics.join(F.broadcast(sample), "doc_id")))
+    # The bounded sample lies in few partitions, since each round of a fit is a job over them.
+    return fit_rules(checkpoint(statistics.join(F.broadcast(sample), "doc_id").repartition(FIT_PARTITIONS)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

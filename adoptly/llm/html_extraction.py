@@ -12,21 +12,30 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoptly.session import BROADCAST_ROW_LIMIT, checkpoint
 from adoptly.sources.tables import table_path
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-# The last part of an article's path: its tag, or a class that says so.
-_ARTICLE = re.compile(r"(?:^|/)main(?:\.[^/]*)?$|article[^/]*$")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+# Where markup begins: a comment, CDATA, a declaration, or a tag with its name.
+_MARKUP = re.compile(r"<(?:(!--)|(!\[CDATA\[)|([!?]|/(?![a-zA-Z]))|(/?)([a-zA-Z][^\s/>]*))")
+_ATTRIBUTE = re.compile(r"[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:(?=([\"']))|([^\s>]*)))?")
+_UNQUOTED = re.compile(r"[^\s>]*")
+_RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
+# An article's kind: its tag, or a class that says so.
+_ARTICLE = re.compile(r"^main(?:\.|$)|article[^ ]*$")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+# Containers nested deeper than this count as part of the one around them, as browsers do.
+MAX_DEPTH = 100
+# Over how many tasks a host's pages are spread where its path cannot be broadcast.
+SALTS = 32
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -53,7 +62,40 @@ _NEVER_BOILERPLATE = {"article", "body", "html", "main"}
 _KEPT_IN_ARTICLE = {"header"}
 _TITLES = {"h1"}
 
-Block = tuple[tuple[str, ...], str, int, bool]
+
+class Container:
+    """A kind of container (its tag and classes) within the one around it. Containers of one kind in one place are the same."""
+    __slots__ = ("around", "kind", "depth", "inner", "article", "in_article")
+
+    def __init__(self, around: Container | None, kind: str):
+        self.around, self.kind, self.inner = around, kind, {}
+        self.depth: int = around.depth + 1 if around else 0
+        self.article = _ARTICLE.search(kind) is not None
+        self.in_article: bool = self.article or (around is not None and around.in_article)
+
+    def within(self, kind: str) -> Container:
+        if self.depth == MAX_DEPTH:
+            return self
+        return self.inner.get(kind) or self.inner.setdefault(kind, Container(self, kind))
+
+    def chain(self) -> list[Container]:
+        """This container and all around it, from the inside out."""
+        found = [self]
+        while found[-1].around is not None:
+            found.append(found[-1].around)
+        return found
+
+    def path(self) -> str:
+        return " ".join(c.kind for c in reversed(self.chain()))
+
+
+@dataclass(frozen=True)
+class Block:
+    """A text block, the innermost container that holds it, its letters in links and whether it is a title."""
+    container: Container
+    text: str
+    linked: int
+    title: bool
 
 
 @lru_cache(maxsize=10_000)
@@ -64,22 +106,49 @@ def _names_boilerplate(name: str) -> bool:
     return bool(found) and words - found <= (_SITE_WORDS if found == {"header"} else _NEUTRAL_WORDS)
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return bool(attributes) and ("hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true"
+                                 or _NOT_SHOWN.search(attributes.get("style", "")) is not None)
+
+
 def _block(parts: list[str]) -> str:
     return " ".join("".join(parts).split())
 
 
+def read_attributes(page: str, at: int, last_quote: dict[str, int]) -> tuple[dict[str, str], int]:
+    """Attributes of a tag by their names in lower case, the first of a name, and the place after the tag.
+
+    A quote that is never closed (none follows at or before ``last_quote``) is a letter of its value.
+    """
+    found: dict[str, str] = {}
+    while (attribute := _ATTRIBUTE.match(page, at)) is not None:
+        name, quote, value = attribute.groups()
+        at = attribute.end()
+        if quote and last_quote[quote] > at:
+            end = page.index(quote, at + 1)
+            value, at = page[at + 1:end], end + 1
+        elif quote:
+            value = _UNQUOTED.match(page, at)[0]
+            at += len(value)
+        found.setdefault(name.lower(), value or "")
+    end = page.find(">", at)
+    return found, end + 1 if end >= 0 else len(page)
+
+
 def read_blocks(page: str) -> list[Block]:
-    """Text blocks of a page outside boilerplate: the paths of all containers around one, its text, letters in links, whether it is a title."""
+    """Text blocks of a page outside boilerplate, in one pass over it. Markup that is cut off at the end of the page holds no text."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", ("body",), False)]  # tag, container paths so far, boilerplate
+    stack: list[tuple[str, Container, bool]] = [("", Container(None, "body"), False)]  # tag, container, boilerplate
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
+    last_quote = {quote: page.rfind(quote) for quote in "\"'"}
     linked = link_depth = at = 0
     title = False
 
     def flush() -> None:
         nonlocal linked
         if parts and not stack[-1][2] and (text := _block(parts)):
-            blocks.append((stack[-1][1], text, linked, title))
+            blocks.append(Block(stack[-1][1], text, linked, title))
         parts.clear()
         linked = 0
 
@@ -90,67 +159,99 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text) * (link_depth > 0)
 
-    while (token := _TOKEN.search(page, at)) is not None:
-        if token.start() > at:
-            add(page[at:token.start()])
-        at = token.end()
-        if token[1] is not None:
-            add(token[1])
-        if token[3] is None:
+    def after(mark: str, start: int) -> int:
+        end = page.find(mark, start)
+        return end + len(mark) if end >= 0 else len(page)
+
+    while (found := _MARKUP.search(page, at)) is not None:
+        if found.start() > at:
+            add(page[at:found.start()])
+        comment, data, declaration, slash, tag = found.groups()
+        at = found.end()
+        if comment:
+            at = after("-->", at - 2)
+        elif data:
+            end = after("]]>", at)
+            add(page[at:end].removesuffix("]]>"))
+            at = end
+        elif declaration:
+            at = after(">", at)
+        if tag is None:
             continue
-        tag, closing, attributes = token[3].lower(), bool(token[2]), token[4]
+        tag, closing = tag.lower(), bool(slash)
+        if page.startswith(">", at):
+            attributes, at = {}, at + 1
+        else:
+            attributes, at = read_attributes(page, at, last_quote)
         if tag in _RAW_END and not closing:
             end = _RAW_END[tag].search(page, at)
-            at = end.end() if end else len(page)
+            at = after(">", end.end()) if end else len(page)
             continue
         if tag == "br":
             parts.append(" ")
             continue
         if tag == "a":
             link_depth = max(0, link_depth + (-1 if closing else 1))
-        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)).lower() if attributes and not closing else ""
-        _, path, dropped = stack[-1]
-        own = _KEPT_IN_ARTICLE if not closing and (names or tag in _KEPT_IN_ARTICLE) and any(map(_ARTICLE.search, path)) else ()
-        drop = tag not in _NEVER_BOILERPLATE and any(_names_boilerplate(n) for n in names.split() if n not in own)
-        drop = drop or bool(attributes and not closing and tag not in ("html", "body") and _HIDDEN.search(attributes))
-        if tag in INLINE and not drop and not (closing and any(t == tag for t, _, _ in stack[1:])):
+        if closing:
+            if tag in INLINE:
+                # Only inline elements that are boilerplate were kept open.
+                if stack[-1][0] == tag:
+                    flush()
+                    stack.pop()
+                    still_open[tag] -= 1
+                continue
+            flush()
+            title = False
+            while still_open[tag]:
+                name = stack.pop()[0]
+                still_open[name] -= 1
+                if name == tag:
+                    break
+            continue
+        if stack[-1][0] == "p" and tag not in INLINE:
+            # The next block ends a paragraph that was left open.
+            flush()
+            stack.pop()
+            still_open["p"] -= 1
+        names = " ".join(attributes.get(a, "") for a in ("class", "id", "role")).lower().split() if attributes else []
+        _, container, dropped = stack[-1]
+        own = _KEPT_IN_ARTICLE if container.in_article else ()
+        drop = tag not in _NEVER_BOILERPLATE and any(_names_boilerplate(n) for n in names if n not in own)
+        drop = drop or (tag not in ("html", "body") and _is_hidden(attributes))
+        if tag in INLINE and not drop:
             continue
         if tag not in INLINE:
             flush()
-            title = tag in _TITLES and not closing
+            title = tag in _TITLES
         if tag in VOID:
             continue
-        if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    if tag in INLINE and depth != len(stack) - 1:
-                        break
-                    del stack[depth:]
-                    break
-            continue
         drop = drop or (tag in BOILERPLATE_TAGS and tag not in own)
         if tag in CONTAINERS and tag != "body":
-            kind = ".".join([tag, *sorted(w for w in re.sub(r"\d+", "", names).split() if w)])
-            path = (*path, f"{path[-1]}/{kind}")
+            container = container.within(".".join([tag, *sorted(filter(None, (re.sub(r"\d+", "", n) for n in names)))]))
         if tag in CONTAINERS or drop or tag in BOILERPLATE_TAGS:
-            stack.append((tag, path, dropped or drop))
+            if tag in INLINE:
+                flush()
+            stack.append((tag, container, dropped or drop))
+            still_open[tag] += 1
     if at < len(page):
         add(page[at:])
     flush()
     return blocks
 
 
-def best_container(blocks: list[Block]) -> tuple[str, float] | None:
-    """The container path with most running text, counted fully near the text and less the further up it lies."""
-    scores: dict[str, float] = {}
-    for path, text, linked, _ in blocks:
-        weight = max(0, len(text) - 2 * linked)
-        for up, container in enumerate(reversed(path)):
+def best_container(blocks: list[Block]) -> tuple[Container, float] | None:
+    """The container with most running text, counted fully near the text and less the further up it lies."""
+    own: dict[Container, float] = {}
+    for b in blocks:
+        own[b.container] = own.get(b.container, 0.0) + max(0, len(b.text) - 2 * b.linked)
+    scores: dict[Container, float] = {}
+    for inner, weight in own.items():
+        for up, container in enumerate(inner.chain()):
             scores[container] = scores.get(container, 0.0) + weight * 0.9 ** up
-    return max(scores.items(), key=lambda s: (s[1], s[0])) if scores else None
+    return max(scores.items(), key=lambda s: (s[1], s[0].depth, s[0].kind)) if scores else None
 
 
-def main_containers(blocks: list[Block]) -> tuple[list[str], float]:
+def main_containers(blocks: list[Block]) -> tuple[list[Container], float]:
     """All containers that hold exactly the page's main text, from the inside out, and the score of the best one.
 
     A container around the best one adds only main text if nothing new is mostly
@@ -159,26 +260,54 @@ def main_containers(blocks: list[Block]) -> tuple[list[str], float]:
     """
     if (best := best_container(blocks)) is None:
         return [], 0.0
-    around = next(path for path, *_ in blocks if best[0] in path)
-    held = [best[0]]
-    for outer in reversed(around[:around.index(best[0])]):
-        new = [b for b in blocks if outer in b[0] and held[-1] not in b[0]]
-        if any(2 * linked > len(text) or not (title or path[-1] == outer or _ARTICLE.search(outer)) for path, text, linked, title in new):
+    chain = best[0].chain()
+    # For every container the first one of the chain that holds it.
+    holds = {c: place for place, c in enumerate(chain)}
+    new: list[list[Block]] = [[] for _ in chain]
+    for b in blocks:
+        container, passed = b.container, []
+        while container not in holds:
+            passed.append(container)
+            container = container.around
+        holds.update(dict.fromkeys(passed, holds[container]))
+        new[holds[container]].append(b)
+    held = [chain[0]]
+    for outer, added in zip(chain[1:], new[1:]):
+        if any(2 * b.linked > len(b.text) or not (b.title or b.container is outer or outer.article) for b in added):
             break
-        if new:
+        if added:
             held = []
         held.append(outer)
     return held, best[1]
 
 
+def text_within(blocks: list[Block], path: str | None) -> list[str]:
+    """The text of all blocks in the container at ``path``; none if the page has no such container."""
+    inside: dict[Container | None, bool] = {None: False}
+    texts = []
+    for b in blocks:
+        container, passed = b.container, []
+        while container not in inside:
+            passed.append(container)
+            if container.path() == path:
+                inside[container] = True
+                break
+            container = container.around
+        inside.update(dict.fromkeys(passed, inside[container]))
+        if inside[b.container]:
+            texts.append(b.text)
+    return texts
+
+
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             held, score = main_containers(read_blocks(page.as_py() or ""))
-            for path in held:
+            for container in held:
                 # Each page has one vote for a container, a little more for more text.
-                votes[host, path] = votes.get((host, path), 0.0) + 1 + min(1.0, score / 10_000)
+                vote = host, container.path()
+                votes[vote] = votes.get(vote, 0.0) + 1 + min(1.0, score / 10_000)
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
                                           pa.array(list(votes.values()), pa.float64())], names=["host", "path", "votes"])
 
@@ -188,14 +317,22 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, path in zip(batch.column("html"), batch.column("path").to_pylist()):
             blocks = read_blocks(page.as_py() or "")
-            inside = [text for around, text, *_ in blocks if path in around]
+            inside = text_within(blocks, path)
             if not inside and (own := main_containers(blocks)[0]):
-                inside = [text for around, text, *_ in blocks if own[0] in around]
+                inside = text_within(blocks, own[0].path())
             texts.append("\n".join(inside))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                           pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
 
+def _with_path(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add to each page its host's path. Pages are not shuffled unless there are too many hosts to broadcast; then a host is spread over salts."""
+    if winners.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(winners), "host", "left")
+    salted = winners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(salted, ["host", "salt"], "left")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``pages`` (page_id, url, html).
 
@@ -209,8 +346,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = (rows.select("host", "html").mapInArrow(_vote, "host string, path string, votes double")
              .groupBy("host", "path").agg(F.sum("votes").alias("votes")))
     # Of containers with equal votes the innermost wins; its path is the longest.
-    winners = votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6), F.length("path"), "path")).alias("best")).select("host", "best.path")
-    return (rows.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    winners = checkpoint(votes.groupBy("host").agg(F.max(F.struct(F.round("votes", 6), F.length("path"), "path")).alias("best"))
+                         .select("host", "best.path"))
+    return (_with_path(rows, winners).select("page_id", "url", "html", "path")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 
 

@@ -1,3 +1,5 @@
+import time
+
 from adoptly.llm import html_extraction as he
 
 LAYOUT = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var a="</p><p>no</p>";</script></head><body>
@@ -33,7 +35,7 @@ def test_host_consensus_overrules_an_odd_page(spark):
 
 def test_article_header_keeps_its_title():
     blocks = he.read_blocks("<header>Site</header><article><header><h1>Head</h1></header><p>Body</p></article>")
-    assert [b[1] for b in blocks] == ["Head", "Body"]
+    assert [b.text for b in blocks] == ["Head", "Body"]
 
 
 def test_title_and_lead_beside_the_text_are_kept(spark):
@@ -53,6 +55,45 @@ def test_only_whole_class_names_mark_boilerplate():
             "<article class='related'>{}</article>", "<div class='has-sidebar'>{}</div>",
             "<article><header class='entry-header'>{}</header></article>", "<main><header class='header'>{}</header></main>",
             "<div class='post-header'>{}</div>"]
-    assert [[b[1] for b in he.read_blocks(page.format("<p>Text</p>"))] for page in kept] == [["Text"]] * len(kept)
+    assert [[b.text for b in he.read_blocks(page.format("<p>Text</p>"))] for page in kept] == [["Text"]] * len(kept)
     dropped = ["sidebar", "cookie-notice", "site-footer", "share_buttons", "post-comments", "big ad-slot-3"]
     assert [he.read_blocks(f"<article><div class='{name}'><p>Text</p></div></article>") for name in dropped] == [[]] * len(dropped)
+
+
+def read(page):
+    return [b.text for b in he.read_blocks(page)]
+
+
+def test_words_inside_attributes_hide_nothing():
+    assert read('<article data-title="A hidden gem"><p title="The hidden valley">One</p><p style="overflow: hidden !important">Two</p>'
+                '<p data-id="comments">Three</p></article>') == ["One", "Two", "Three"]
+    assert read("<p hidden>a</p><p>b</p><div hidden>c</div><div style='color:red; DISPLAY : none'>d</div><div aria-hidden=true>e</div>") == ["b"]
+    assert read("<p class=ad>Buy<p>One<p>Two") == ["One", "Two"]
+
+
+def test_broken_tags():
+    assert read("<p>It<img alt=5'>s</p><p>here's</p>") == ["Its", "here's"]
+    assert read('<p title="open>One</p><p>Two</p>') == ["One", "Two"]
+    assert read("<p>1 < 2 <b>and</b> 3 > 2</p>text<div cla") == ["1 < 2 and 3 > 2", "text"]
+    assert read("a<!-->b<!-- c -->d<![CDATA[<e>]]></ f>g<!-- h") == ["abd<e>g"]
+    assert read("<script>x</scripted></SCRIPT >y<style>") == ["y"]
+
+
+def test_time_grows_with_the_page_only():
+    pieces = ["<a ", "<div>", "<div class=x>a</p>", "</b>", '<p title="', "<!--", "<i class=ad>", "<div>x</section>", "&amp", "<a b='", "<script "]
+    for piece in pieces:
+        times = []
+        for size in (200_000, 2_000_000):
+            start = time.perf_counter()
+            blocks = he.read_blocks(piece * (size // len(piece)))
+            he.text_within(blocks, "body")
+            he.main_containers(blocks)
+            times.append(time.perf_counter() - start)
+        assert times[1] < 30 * times[0] + 0.5, piece
+
+
+def test_many_hosts_are_joined_with_salts(spark, monkeypatch):
+    rows = [(i, f"http://h{i % 3}.example/", f"<div class=c{i}><p>text {i}</p></div>") for i in range(12)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    monkeypatch.setattr(he, "BROADCAST_ROW_LIMIT", 1)
+    assert sorted(r.text for r in he.extract_main_text(df).collect()) == sorted(f"text {i}" for i in range(12))

@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adoptly.session import checkpoint
 from adoptly.sources.tables import table_path
 
 # At most this many labelled texts fit the model, the lowest by a hash of their id.
 FIT_TEXTS = 12_000
-# At most this many words and stems keep a weight of their own.
-VOCABULARY = 50_000
 STEM_LETTERS = 4
+# Log-odds closer than this are the same.
+SAME_WEIGHT = 1e-6
 PRIOR_COUNT = 5.0
 # Taken off every word's weight, so that a passage is dense in telling words.
 WORD_COST = 1.0
@@ -124,7 +125,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     ignored; with no toxic or no clean rows every text scores near zero.
     """
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-    counts = (labelled.where(~held).select("text", F.col("toxic").cast("int").alias("toxic"))
+    counts = checkpoint(labelled.where(~held).select("text", F.col("toxic").cast("int").alias("toxic"))
               .mapInArrow(_count_words, "word string, clean long, toxic long, near_clean long, near_toxic long")
               .groupBy("word").agg(F.sum("clean").alias("all_clean"), F.sum("toxic").alias("all_toxic"),
                                    _spread("clean", "near_clean").alias("clean"),
@@ -137,13 +138,15 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     size = counts.where(stem).agg(F.sum("all_clean").alias("clean"), F.sum("all_toxic").alias("toxic")).first()
     scale = (size.clean + size.toxic) / max(size.toxic, 1), (size.clean + size.toxic) / max(size.clean, 1)
     rates = counts.select("word", (F.col("toxic") * scale[0]).alias("t"), (F.col("clean") * scale[1]).alias("c"))
-    telling = F.abs(F.log((F.col("t") + PRIOR_COUNT) / (F.col("c") + PRIOR_COUNT))) * F.sqrt(F.col("t") + F.col("c"))
-    top = rates.orderBy(telling.desc(), "word").limit(VOCABULARY).collect()
-    odds = {r.word: (r.t + PRIOR_COUNT) / (r.c + PRIOR_COUNT) for r in top if r.word.endswith("*")}
-    for r in top:
-        if not r.word.endswith("*"):
-            odds[r.word] = (r.t + PRIOR_COUNT * odds.get(r.word[:STEM_LETTERS] + "*", 1.0)) / (r.c + PRIOR_COUNT)
-    weights = {word: math.log(ratio) for word, ratio in odds.items()}
+    # All words of the bounded sample keep their weights, but for those that their stem gives anyway.
+    stems = rates.where(stem).select("word", F.log((F.col("t") + PRIOR_COUNT) / (F.col("c") + PRIOR_COUNT)).alias("weight"))
+    prior_odds = F.exp("stem_weight")
+    own = (rates.where(~stem).withColumn("stem", F.concat(F.substring("word", 1, STEM_LETTERS), F.lit("*")))
+           .join(stems.select(F.col("word").alias("stem"), F.col("weight").alias("stem_weight")), "stem")
+           .select("word", F.log((F.col("t") + PRIOR_COUNT * prior_odds) / (F.col("c") + PRIOR_COUNT)).alias("weight"), "stem_weight")
+           .where(F.abs(F.col("weight") - F.col("stem_weight")) > SAME_WEIGHT).select("word", "weight"))
+    found = stems.unionByName(own).toArrow()
+    weights = dict(zip(found.column("word").to_pylist(), found.column("weight").to_pylist()))
     # A clean text of n words holds a passage of sum s or more about rate * n * exp(-s) times.
     draft = ToxicityModel(weights, 0.0, prior)
     clean = [(r.n_words, r.total) for r in toxic_passages(labelled.where(held & (F.col("toxic") == 0)), draft)
@@ -243,10 +246,14 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on the labelled rows that are not held out. Labels join by id; the bounded sample is chosen before texts are read."""
-    sample = (labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS))
-    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    """Fit on the labelled rows that are not held out; ids whose labels disagree are left out.
+
+    The bounded sample is chosen before texts are read, and its texts are stored once for all steps of the fit.
+    """
+    sample = (labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id")
+              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("highest")).where("toxic = highest")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_TEXTS).drop("highest"))
+    return fit_toxicity(checkpoint(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

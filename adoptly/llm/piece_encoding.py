@@ -1,11 +1,10 @@
 """SentencePiece encoding with the N best segmentations, and decoding back to the exact text.
 
 A text's piece lattice falls apart where no piece crosses: before spaces, at
-line breaks and, in most vocabularies, between letters and marks. Per stretch, a forward Viterbi pass gives the best score up to every
-letter. Those scores are exact heuristics for an A* search from the end of the
+line breaks and, in most vocabularies, between letters and marks. Per stretch,
+a forward Viterbi pass gives the best score up to every letter. Those scores are exact heuristics for an A* search from the end of the
 stretch, which therefore completes segmentations in order of their score. The
 N best of a whole text combine those of the few stretches where a change costs least.
-A very long stretch is read once instead, with the N best up to every letter.
 """
 
 from __future__ import annotations
@@ -32,7 +31,8 @@ _STRETCH = re.compile(r" *[^ \n]+| +|\n")
 # Finer, for texts whose letters and digits no piece holds beside a mark.
 _FINE_STRETCH = re.compile(r" *(?:\w+|[^\w \n]+)| +|\n")
 _LETTER_BY_MARK = re.compile(r"[^\W_][^\w ]|[^\w ][^\W_]")
-_LONG_STRETCH = 256
+# Longer stretches are segmented one by one, shorter ones together.
+_ALONE = 256
 _CACHE_STRETCHES = 500_000
 _CACHE_IDS = 8_000_000
 # Texts are encoded in chunks of this many bytes.
@@ -56,7 +56,8 @@ def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int
         if model.is_byte(i):
             single[int(name[3:5], 16)] = i
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-            pieces[name.replace("▁", " ")] = (i, model.get_score(i))
+            # On this grid sums of scores are exact in any order, so equal segmentations tie.
+            pieces[name.replace("▁", " ")] = (i, round(model.get_score(i) * 2**20) / 2**20)
     return pieces, single
 
 
@@ -99,9 +100,9 @@ class Lattice(dict):
         """Number new stretches and segment them, those of similar length together."""
         ids, counts, scores, costs = [], [], [self.scores], [self.costs]
         new = sorted(new, key=len)
-        short = bisect_right(new, _LONG_STRETCH, key=len)
+        short = bisect_right(new, _ALONE, key=len)
         for text in new[short:]:
-            (score, own), *more = self.scan(text, 2)
+            (score, own), *more = self.n_best(text, 2)
             self[text] = len(self)
             ids += own
             counts.append(len(own))
@@ -172,49 +173,37 @@ class Lattice(dict):
         if text[end - 1] not in self.pieces:
             yield end - 1, self.worst, [self.single[b] for b in text[end - 1].encode()]
 
-    def scan(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations (score, ids), best first, in time and memory linear in the length."""
-        # Per letter: the scores of the n best up to it, where the last piece of each starts and which of the n best it follows.
-        scores, starts, ranks = array("d", [0.0] + [-1e300] * (n - 1)), array("q", [0] * n), array("q", [0] * n)
-        for end in range(1, len(text) + 1):
-            top = heapq.nlargest(n, ((before + score, start, rank) for start, score, _ in self.edges(text, end)
-                                     for rank, before in enumerate(scores[start * n:start * n + n]) if before > -1e299))
-            top += [(-1e300, 0, 0)] * (n - len(top))
-            for column, values in zip((scores, starts, ranks), zip(*top)):
-                column.extend(values)
-        out = []
-        for rank, score in enumerate(scores[-n:]):
-            at, own = len(text), []
-            while at and score > -1e299:
-                start, rank = starts[at * n + rank], ranks[at * n + rank]
-                found = self.pieces.get(text[start:at])
-                own += (found[0],) if found else [self.single[b] for b in reversed(text[start:at].encode())]
-                at = start
-            if not at:
-                out.append((score, own[::-1]))
-        return out
-
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations (score, ids), best first, by A* from the end."""
-        if len(text) > _LONG_STRETCH:
-            return self.scan(text, n)
+        """The ``n`` best segmentations (score, ids), best first, by A* from the end.
+
+        A path from the end completes with exactly the score that the forward
+        pass promises, so no more open paths are kept than segmentations are
+        missing. Among equal scores the path that has come furthest goes on.
+        """
         if len(self.ranked.get(text, ())) >= n:
             return self.ranked[text][:n]
-        if len(self.ranked) > _CACHE_RANKED:
-            self.ranked.clear()
-        best = [0.0]
+        best = array("d", [0.0])
         for end in range(1, len(text) + 1):
             best.append(max(best[start] + score for start, score, _ in self.edges(text, end)))
-        queue, out, order = [(-best[-1], 0, len(text), 0.0, [])], [], 0
-        while queue and len(out) < n:
-            _, _, at, done, ids = heapq.heappop(queue)
-            if not at:
+        # Promised score (negative), place, a number that tells paths apart, score so far, pieces so far as a chain.
+        paths, out, made = [(-best[-1], len(text), 0, 0.0, None)], [], 0
+        while paths and len(out) < n:
+            _, at, _, done, chained = paths.pop(0)
+            if at:
+                for start, score, piece in self.edges(text, at):
+                    made += 1
+                    paths.append((-(best[start] + done + score), start, made, done + score, (piece, chained)))
+            else:
+                ids: list[int] = []
+                while chained:
+                    ids += chained[0]
+                    chained = chained[1]
                 out.append((done, ids))
-                continue
-            for start, score, piece in self.edges(text, at):
-                order += 1
-                heapq.heappush(queue, (-(best[start] + done + score), order, start, done + score, piece + ids))
-        self.ranked[text] = out
+            paths = heapq.nsmallest(n - len(out), paths)
+        if len(text) <= _ALONE:
+            if len(self.ranked) > _CACHE_RANKED:
+                self.ranked.clear()
+            self.ranked[text] = out
         return out
 
 

@@ -89,8 +89,17 @@ def test_long_stretches_are_segmented_whole():
         assert first["score"] == pytest.approx(best[-1]) and len(more) == 3
         score = {i: s for i, s in lattice.pieces.values()}
         assert sum(score.get(i, lattice.worst / 2) for i in ids.tolist()) == pytest.approx(best[-1])  # é is two bytes
-    short = "".join(rng.choices("abé", k=40))
-    assert [s for s, _ in lattice.scan(short, 6)] == pytest.approx([s for s, _ in lattice.n_best(short, 6)])
+    for text in ("".join(rng.choices("abé", k=40)), "".join(rng.choices("abé", k=900)), "ab" * 450):
+        ranked = [[0.0]]
+        for end in range(1, len(text) + 1):
+            ranked.append(sorted((before + score for start, score, _ in lattice.edges(text, end) for before in ranked[start]), reverse=True)[:6])
+        assert [s for s, _ in lattice.n_best(text, 6)] == pytest.approx(ranked[-1])
+
+
+def test_long_stretch_with_very_many_equal_segmentations():
+    lattice = pe.Lattice({"a": (0, -1.0), "aa": (1, -2.0), "aaa": (2, -3.0)}, list(range(100, 356)))
+    found = lattice.n_best("a" * 60_000, 4)
+    assert [s for s, _ in found] == [-60_000.0] * 4 and len({tuple(ids) for _, ids in found}) == 4
 
 
 def test_round_trip(spark):

@@ -3,7 +3,9 @@
 A scan finds assigned values, access keys and long hex strings. Whether a
 value looks live is a question to the whole corpus: the same key in the
 collections of many owners is an example that people copied, while one that a
-single owner holds is probably theirs. Only hashes of values leave a task.
+single owner holds is probably theirs. If that owner keeps it in several
+repositories, it is in use and has to be replaced in all of them. Only hashes of
+values leave a task.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ COPIED_OWNERS = 3
 MASK = "[secret]"
 
 KINDS = ("assign", "access", "hex")
+# What the corpus says of a value: in one repository, in several of the same few owners, or with many owners.
+VERDICTS = ("live", "reused", "copied")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.ASCII | re.IGNORECASE)
 _NAMES = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECASE)
@@ -67,9 +71,9 @@ def scan_secrets(docs: DataFrame, repository: str = "repository", owner: str = "
     """Secrets of every row of ``docs`` (doc_id, text and the columns that name its repository and owner).
 
     Returns doc_id, text_key (a hash of id and text), n_assign, n_access,
-    n_hex, base (the matches as kind:start:end), spans (also ``live`` or
-    ``copied`` for the range of each value) and live (start, end of each live
-    value). Offsets count code points, ends are exclusive. A null text is
+    n_hex, base (the matches as kind:start:end), spans (also ``live``, ``reused``
+    or ``copied`` for the range of each value) and live (start, end of each
+    value that is not copied). Offsets count code points, ends are exclusive. A null text is
     empty; a null owner counts as one owner; rows that repeat an id are
     scanned each; other columns are ignored.
     """
@@ -85,19 +89,19 @@ def scan_secrets(docs: DataFrame, repository: str = "repository", owner: str = "
               .agg(F.count_distinct("owner").alias("owners"), F.count("*").alias("repositories")))
     judged = (held.select("text_key", "value", "value_start", "end").distinct().join(spread, "value")
               .groupBy("text_key").agg(F.collect_list(F.struct(
-                  F.when(F.col("owners") < copied_owners, 3).otherwise(4).alias("kind"),
+                  (len(KINDS) + F.when(F.col("owners") >= copied_owners, 2).when(F.col("repositories") > 1, 1).otherwise(0)).alias("kind"),
                   F.col("value_start").alias("start"), "end")).alias("judged")))
     base = F.transform("found", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
     added = F.transform(F.coalesce("judged", F.array().cast("array<struct<kind:int,start:int,end:int>>")),
                         lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
-    kinds = F.array(*[F.lit(k) for k in (*KINDS, "live", "copied")])
+    kinds = F.array(*[F.lit(k) for k in KINDS + VERDICTS])
     found_kinds = F.col("found.kind")
     counts = [F.size(F.array_remove(F.transform(found_kinds, lambda k: k == F.lit(n)), False)).cast("long").alias(f"n_{name}")
               for n, name in enumerate(KINDS)]
     return (found.join(judged, "text_key", "left")
             .withColumn("base", base).withColumn("all", F.array_sort(F.concat(base, added)))
             .select("doc_id", "text_key", *counts, _joined("base", kinds).alias("base"), _joined("all", kinds).alias("spans"),
-                    F.transform(F.filter("all", lambda s: s.kind == 3),
+                    F.transform(F.filter("all", lambda s: s.kind.isin(len(KINDS), len(KINDS) + 1)),
                                 lambda s: F.struct(s.start.alias("start"), s.end.alias("end"))).alias("live")))
 
 

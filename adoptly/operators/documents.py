@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptly.operators.attachments import contiguous_prefix
+from adoptly.operators.side_file_checks import set_aside
 from adoptly.presets import ANNOTATION_COLS, SENTIMENT_COLS
 from adoptly.sources import side_files as sf
 from adoptly.sources import tables
@@ -119,14 +120,16 @@ def annotation_features(listings: DataFrame, metadata_files: DataFrame) -> DataF
 
 
 def sentiment_features_job(spark, data_dir: str) -> DataFrame:
-    """Five sentiment features per distinct listing, zero without a usable file."""
+    """Five sentiment features per distinct listing, zero without a usable file. Unusable files are set aside."""
+    set_aside(spark, data_dir, "sentiment")
     listings = tables.distinct_listings(spark, data_dir).select("split", "PetID")
     files = tables.read_table(spark, data_dir, "sentiment_files")
     return sentiment_features(listings, files).select("PetID", *SENTIMENT_COLS)
 
 
 def annotation_features_job(spark, data_dir: str) -> DataFrame:
-    """Eight pooled annotation features per distinct listing, zero without files."""
+    """Eight pooled annotation features per distinct listing, zero without files. Unusable files are set aside."""
+    set_aside(spark, data_dir, "metadata")
     listings = tables.distinct_listings(spark, data_dir).select("split", "PetID")
     files = tables.read_table(spark, data_dir, "metadata_files")
     return annotation_features(listings, files).select("PetID", *ANNOTATION_COLS)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoptly.functions.metrics import bucketed_prefix_sum
-from adoptly.session import BROADCAST_ROW_LIMIT, checkpoint
+from adoptly.session import BROADCAST_ROW_LIMIT, checkpoint, input_path, stored_once
 
 RANK_BUCKET_HEX = 3          # 4096 hash-prefix buckets per class for exact ranks
 NEIGHBOR_BLOCK_ROWS = 2048   # rows per block in the blocked neighbour search
@@ -324,8 +324,9 @@ def oversampled_features(spark: SparkSession, data_dir: str, mode: str = "all_mu
 
 
 def smote_oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class of all_multiclass: original, synthetic and total rows after SMOTE."""
-    return smote_summary(oversampled_features(spark, data_dir), "label")
+    """Per class of all_multiclass: original, synthetic and total rows after SMOTE. The rows themselves are stored, synthetic ones marked."""
+    rows = stored_once(oversampled_features(spark, data_dir), input_path(spark, data_dir, "oversampled", "all_multiclass"))
+    return smote_summary(rows, "label")
 
 
 _MODE_ROWS_SQL = """(SELECT m.mode, t.PetID, t.AdoptionSpeed, CAST(list_position(m.classes, t.AdoptionSpeed) - 1 AS INTEGER) AS label,

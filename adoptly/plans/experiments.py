@@ -242,8 +242,12 @@ METRIC_SCHEMA = T.StructType([
 STRATEGIES = ("none", "weights", "balanced", "custom", "oversampling")
 
 
-def config_text(mode: str, embedding_k: int, backbone: str, strategy: str, tuned: bool, model: str) -> str:
-    return f"mode={mode},model={model},k={embedding_k},backbone={backbone},strategy={strategy},tune={str(tuned).lower()}"
+def config_text(mode: str, embedding_k: int, backbone: str, strategy: str, trials: int, model: str,
+                params: BoostParams | None = None) -> str:
+    """All that a run depends on. ``params`` are the ones it starts from, if they differ from the defaults."""
+    given = "default" if params is None else hashlib.md5(repr(sorted(params.as_map().items())).encode()).hexdigest()[:8]
+    return (f"mode={mode},model={model},k={embedding_k},backbone={backbone},strategy={strategy},trials={trials},"
+            f"params={'tuned' if trials else given}")
 
 
 def run_folder(spark: SparkSession, data_dir: str, config: str) -> str:
@@ -289,7 +293,8 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
     if embedding_k > 0 and backbone is None:
         backbone = pca.stored_backbone(spark, data_dir)
     bb = backbone if embedding_k > 0 else "none"
-    config = config_text(mode, embedding_k, bb, strategy, tune_trials > 0, model)
+    saved = saved_params(spark, data_dir, mode) if model == "boosted" and not tune_trials else None
+    config = config_text(mode, embedding_k, bb, strategy, tune_trials, model, saved)
     folder = run_folder(spark, data_dir, config)
     if not force and finished(spark, f"{folder}/metrics"):
         return spark.read.schema(METRIC_SCHEMA).json(f"{folder}/metrics")
@@ -306,14 +311,13 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
         cv = training.cross_validate(folds, mode, "forest", params, resample=resample)
         param_map = {k: str(v) for k, v in params.__dict__.items()}
     else:
-        base = None
+        base = saved or BoostParams()
         if tune_trials > 0:
             trials = tune(spark, folds, mode, tune_trials)
             trials.coalesce(1).write.mode("overwrite").parquet(f"{folder}/trials")
             best = spark.read.parquet(f"{folder}/trials").where("best").first()
             base = BoostParams.from_map(dict(best["params"]))
             save_params(spark, data_dir, mode, base)
-        base = base or saved_params(spark, data_dir, mode) or BoostParams()
         params, resample = strategy_params(base, strategy, binary)
         cv = training.cross_validate(folds, mode, "boosted", params, resample=resample)
         param_map = params.as_map()
@@ -364,7 +368,13 @@ DEFAULT_GRID = [(0, "weights"), (16, "weights"), (32, "weights"), (64, "weights"
 
 def experiment_grid(spark: SparkSession, data_dir: str, configs: list[tuple[int, str]] = DEFAULT_GRID,
                     mode: str = "all_multiclass") -> DataFrame:
-    """Run the training job per (embedding k, strategy) and rank by QWK (ties by configuration)."""
+    """Run the training job per (embedding k, strategy) and rank by QWK (ties by configuration).
+
+    The tables of each k are written first, all from the same stored base
+    features, so runs that share a k read them and none writes them.
+    """
+    for k in sorted({k for k, _ in configs}):
+        feature_tables.write_feature_tables(spark, data_dir, [mode], k)
     results = training.run_concurrently(
         lambda c: train_adoption_model(spark, data_dir, mode, c[0], strategy=c[1]).first(), configs, 2)
     rows = [(r["config"], r["qwk"], r["accuracy"], r["f1_macro"]) for r in results]

@@ -15,7 +15,6 @@ missing.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 from adoptly.operators import encode, features, tasks
 from adoptly.plans import pca
 from adoptly.presets import BREED_PCA_K, EMBEDDING_DIM, MODES
-from adoptly.session import finished, input_path, storage_path
+from adoptly.session import finished, input_path, stored_once
 from adoptly.sources import tables
 
 
@@ -74,14 +73,12 @@ def mode_listings(spark: SparkSession, data_dir: str, mode_name: str) -> tuple[D
 
 
 def shared_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base features of every distinct listing, written once to shared storage and read back.
+    """Base features of every distinct listing, written once per input and read back.
 
-    All modes select their rows from this one table, so the side-file JSON is
-    parsed once per run; the written table also cuts the lineage.
+    All modes and runs select their rows from this one table, so the side-file
+    JSON is parsed once; the written table also cuts the lineage.
     """
-    path = storage_path(spark, "runs", "base_features", f"run={uuid.uuid4().hex}")
-    features.base_features_from_tables(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored_once(features.base_features_from_tables(spark, data_dir), input_path(spark, data_dir, "base_features"))
 
 
 def build_mode_tables(spark: SparkSession, data_dir: str, mode_name: str, embedding_k: int = 0,

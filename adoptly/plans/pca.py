@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from adoptly.operators import encode, features
 from adoptly.presets import BREED_PCA_K, EMBEDDING_DIM, EMBEDDING_PCA_K
-from adoptly.session import storage_path
+from adoptly.session import bounded_broadcast, input_path
 from adoptly.sources import tables
 
 
@@ -227,7 +227,7 @@ def ranked_loadings(loadings: DataFrame, breeds: DataFrame) -> DataFrame:
                           F.coalesce(F.try_element_at(F.create_map(F.lit(1), F.lit("Dog"), F.lit(2), F.lit("Cat")),
                                                       F.col("Type")), F.col("Type").cast("string")).alias("type"))
     w = Window.partitionBy("component").orderBy(F.desc("loading"), "breed_id")
-    return (loadings.join(F.broadcast(names), "breed_id", "left")
+    return (loadings.join(bounded_broadcast(names), "breed_id", "left")
             .select("component", F.row_number().over(w).alias("rank"), "breed_id", "breed_name", "type",
                     F.round("loading", 6).alias("loading")))
 
@@ -245,10 +245,10 @@ def write_loadings(ranked: DataFrame, path: str) -> None:
 def breed_pca_loadings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the breed PCA on labelled training listings; save it and publish ranked loadings."""
     model, vocab = fit_breed_pca(spark, data_dir)
-    save_model(model, storage_path(spark, "models", "breed_pca"))
+    save_model(model, input_path(spark, data_dir, "models", "breed_pca"))
     ranked = ranked_loadings(loadings_table(spark, model, vocab),
                              tables.read_table(spark, data_dir, "breed_labels"))
-    path = storage_path(spark, "reports", "breed_loadings")
+    path = input_path(spark, data_dir, "reports", "breed_loadings")
     write_loadings(ranked, path)
     return ranked
 
@@ -309,9 +309,9 @@ def embedding_pca_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     backbone = stored_backbone(spark, data_dir)
     vectors = embedding_vectors(spark, data_dir, backbone)
     model = fit_embedding_pca(vectors)
-    save_model(model, storage_path(spark, "models", f"embedding_pca_{backbone}_{EMBEDDING_PCA_K}"))
+    save_model(model, input_path(spark, data_dir, "models", f"embedding_pca_{backbone}_{EMBEDDING_PCA_K}"))
     record_variance(spark, model, backbone, EMBEDDING_PCA_K,
-                    storage_path(spark, "records", f"pca_variance_{backbone}_{EMBEDDING_PCA_K}"))
+                    input_path(spark, data_dir, "records", f"pca_variance_{backbone}_{EMBEDDING_PCA_K}"))
     return long_scores(project(model, vectors, "embedding"), "PetID", "scores", 0)
 
 

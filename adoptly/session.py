@@ -70,6 +70,17 @@ def input_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return storage_path(spark, "input=" + hashlib.md5("\n".join(sorted(seen)).encode()).hexdigest()[:16], *parts)
 
 
+def stored_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """What is stored at ``path``, written from ``df`` unless a finished table lies there.
+
+    For paths from ``input_path``: the same input gives the same table, and a
+    result that is still being read is never overwritten.
+    """
+    if not finished(df.sparkSession, path):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint folder at ``spark.checkpoint.dir``."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,7 +1,7 @@
 """Declared schemas and readers for the listing table, side files and dictionaries.
 
 Every read states its schema; nothing is inferred. Tables live in one folder
-as ``{name}.parquet``; listings can also be read from headered CSV files.
+as ``{name}.parquet``; ``listing_csv`` reads listings delivered as CSV files.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adoptly.session import input_path, stored_once
+
 LISTING_SCHEMA = T.StructType([
     T.StructField("PetID", T.StringType()),
     T.StructField("split", T.StringType()),
@@ -90,28 +92,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_listings_csv(spark: SparkSession, path: str, split: str | None = None,
-                      corrupt_col: str | None = None) -> DataFrame:
-    """Read headered listing CSV files that carry free text.
-
-    Fields are matched by header name, quoted fields may span lines, and
-    ``split`` names the file's split when the files have no such column.
-    With ``corrupt_col`` set, rows that break the schema keep their raw text
-    there instead of failing the read.
-    """
-    schema = T.StructType([f for f in LISTING_SCHEMA.fields if f.name != "split" or split is None])
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    reader = reader.option("enforceSchema", False).option("mode", "PERMISSIVE")
-    if corrupt_col:
-        schema = T.StructType(schema.fields + [T.StructField(corrupt_col, T.StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_col)
-    df = reader.schema(schema).csv(path)
-    if split is not None:
-        df = df.withColumn("split", F.lit(split))
-    cols = LISTING_COLUMNS + ([corrupt_col] if corrupt_col else [])
-    return df.select(*cols)
-
-
 def read_dictionary_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the breed, colour or state dictionary from a headered CSV."""
     return spark.read.option("header", True).schema(SCHEMAS[name]).csv(path)
@@ -148,13 +128,9 @@ def distinct_files(files: DataFrame) -> DataFrame:
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw listing rows under the declared schema, one clean row per profile."""
-    return distinct_listings(spark, data_dir).select(*LISTING_COLUMNS)
-
-
-def write_clean_listings(listings: DataFrame, path: str) -> None:
-    """Publish the clean listing table as Parquet, partitioned by split."""
-    dedupe_listings(listings).write.mode("overwrite").partitionBy("split").parquet(path)
+    """One clean row per profile under the declared schema, published as a table partitioned by split."""
+    return stored_once(distinct_listings(spark, data_dir).select(*LISTING_COLUMNS),
+                       input_path(spark, data_dir, "clean_listings"), ("split",))
 
 
 # The clean listing table in DuckDB SQL, for comparison in tests.

@@ -242,12 +242,18 @@ METRIC_SCHEMA = T.StructType([
 STRATEGIES = ("none", "weights", "balanced", "custom", "oversampling")
 
 
+def params_key(params: BoostParams | None) -> str:
+    """A short name for a set of parameters."""
+    if params is None or params == BoostParams():
+        return "default"
+    return hashlib.md5(repr(sorted(params.as_map().items())).encode()).hexdigest()[:8]
+
+
 def config_text(mode: str, embedding_k: int, backbone: str, strategy: str, trials: int, model: str,
                 params: BoostParams | None = None) -> str:
     """All that a run depends on. ``params`` are the ones it starts from, if they differ from the defaults."""
-    given = "default" if params is None else hashlib.md5(repr(sorted(params.as_map().items())).encode()).hexdigest()[:8]
     return (f"mode={mode},model={model},k={embedding_k},backbone={backbone},strategy={strategy},trials={trials},"
-            f"params={'tuned' if trials else given}")
+            f"params={'tuned' if trials else params_key(params)}")
 
 
 def run_folder(spark: SparkSession, data_dir: str, config: str) -> str:

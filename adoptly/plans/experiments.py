@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoptly.functions import metrics
-from adoptly.operators import tasks
+from adoptly.operators import target_encoding, tasks
 from adoptly.plans import feature_tables, pca, training
 from adoptly.plans.boosting import Booster
 from adoptly.plans.training import BoostParams, ForestParams
 from adoptly.presets import BINARY_MODES, MODES, MULTICLASS_MODES
-from adoptly.session import finished, input_path
+from adoptly.session import checkpoint, finished, input_path
 
 
 # ---- saved models ----
@@ -289,9 +289,11 @@ def pooled_metrics(oof: DataFrame, mode: str, config: str) -> DataFrame:
 
 def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_multiclass", embedding_k: int = 0,
                          tune_trials: int = 0, strategy: str = "weights", model: str = "boosted",
-                         force: bool = False, backbone: str | None = None) -> DataFrame:
+                         force: bool = False, backbone: str | None = None, breeds: str = "components") -> DataFrame:
     """Features, optional tuning, cross-validation, pooled metrics, saved model and test predictions.
 
+    ``breeds`` says what stands for a listing's breeds: their principal
+    ``components`` or the ``shares`` of classes among other listings of them.
     Parameters come from tuning when ``tune_trials`` > 0, else from saved
     tuning, else the defaults. A finished run of the same configuration is
     returned as stored unless ``force`` is set.
@@ -301,6 +303,8 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
     bb = backbone if embedding_k > 0 else "none"
     saved = saved_params(spark, data_dir, mode) if model == "boosted" and not tune_trials else None
     config = config_text(mode, embedding_k, bb, strategy, tune_trials, model, saved)
+    if breeds != "components":
+        config += f",breeds={breeds}"
     folder = run_folder(spark, data_dir, config)
     if not force and finished(spark, f"{folder}/metrics"):
         return spark.read.schema(METRIC_SCHEMA).json(f"{folder}/metrics")
@@ -308,6 +312,9 @@ def train_adoption_model(spark: SparkSession, data_dir: str, mode: str = "all_mu
     feature_tables.write_feature_tables(spark, data_dir, [mode], embedding_k, backbone, force)
     train = feature_tables.read_feature_table(spark, data_dir, mode, "train", bb, embedding_k)
     test = feature_tables.read_feature_table(spark, data_dir, mode, "test", bb, embedding_k)
+    if breeds == "shares":
+        shares = checkpoint(target_encoding.breed_shares(spark, data_dir, mode).drop("fold"))
+        train, test = (t.select(*[c for c in t.columns if not c.startswith("Breed_PCA_")]).join(shares, "PetID") for t in (train, test))
     names = [c for c in train.columns if c not in ("PetID", "label")]
     folds = training.fold_table(train, names)
     binary = MODES[mode].binary

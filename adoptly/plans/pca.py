@@ -253,6 +253,24 @@ def breed_pca_loadings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked
 
 
+def breed_pca_by_species_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breed components of dogs and of cats, each fitted and saved on its own, with the variance that they keep."""
+    breeds = tables.read_table(spark, data_dir, "breed_labels")
+    rows = []
+    for code, species in ((1, "Dog"), (2, "Cat")):
+        names = {r.BreedID: r.BreedName for r in breeds.where(F.col("Type") == code).collect()}
+        train = tables.labelled_train_listings(spark, data_dir).where(F.col("Type") == code)
+        if not names or train.isEmpty():
+            continue
+        ids = sorted(names)
+        model = fit_pca(breed_flags(train, ids), "breeds", BREED_PCA_K)
+        save_model(model, input_path(spark, data_dir, "models", f"breed_pca_{species.lower()}"))
+        shares, loadings = explained_variance(model), components(model)
+        rows += [(species, c + 1, ids[i], names[ids[i]], float(loadings[i, c]), float(shares[c]), float(shares.sum()))
+                 for c in range(len(shares)) for i in range(len(ids))]
+    return spark.createDataFrame(rows, "species string, component int, breed_id int, breed_name string, loading double, share double, kept double")
+
+
 def breed_scores(spark: SparkSession, data_dir: str, model: PipelineModel | None = None,
                  vocab: list[int] | None = None, split: str | None = None) -> DataFrame:
     """Listings with a ``scores`` vector of breed components."""

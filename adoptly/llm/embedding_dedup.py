@@ -147,7 +147,8 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, trees: int
     directly), component_id (smallest vec_id that links reach, itself included)
     and kept (whether the row is that one). Null, empty and zero vectors and
     those with null or non-finite components link with nothing; vectors of
-    different width never link; equal vectors count each as a link. The trees'
+    different width never link; equal vectors count each as a link. Rows that
+    repeat an id with other vectors are looked at each on its own. The trees'
     depth follows the number of distinct vectors. Other columns are ignored.
     """
     value = F.transform(F.col(vector_col), lambda x: x.cast("double"))
@@ -155,8 +156,9 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, trees: int
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(~bad & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("key", F.when(usable, F.xxhash64("vector"))).withColumn("more", F.when(usable, F.hash("vector")))
+    # Vectors are known by their hash, since ids may repeat; ``least`` is the smallest id of a vector's copies.
     distinct = checkpoint(rows.where("key is not null").groupBy("key", "more").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
+        F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")).withColumn("id", F.col("key")))
     edges = None
     for width, n in distinct.groupBy(F.size("vector")).count().collect():
         own = distinct.where(F.size("vector") == width)
@@ -169,7 +171,7 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, trees: int
                            F.lit(True).alias("kept"))
     members = connected_components(edges)
     members = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
-    joined = checkpoint(distinct.join(members, distinct.id == members.node).select("id", "copies", "vector", "component"))
+    joined = checkpoint(distinct.join(members, distinct.id == members.node).select("id", "least", "copies", "vector", "component"))
     blocks = joined.groupBy("component").count().select(
         "component", F.ceil(F.col("count") / (2 * LEAF_VECTORS)).cast("int").alias("blocks"))
     dealt = joined.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -183,9 +185,10 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, trees: int
     pairs = asks.unionByName(answers).select(F.xxhash64("component", "from", "to").alias("grp"), "id", "copies", "vector", "asks", "answers")
     counted = (pairs.repartition("grp").sortWithinPartitions("grp").mapInArrow(_count_links(cosine), "id long, links long")
                .groupBy("id").agg(F.sum("links").alias("links")))
-    result = (distinct.select("key", "more", "id", "copies").join(joined.select("id", "component"), "id", "left")
+    smallest = joined.groupBy("component").agg(F.min("least").alias("smallest"))
+    result = (distinct.select("key", "more", "id", "least", "copies").join(joined.select("id", "component").join(smallest, "component"), "id", "left")
               .join(counted, "id", "left").select("key", "more", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-                                                  F.coalesce("component", "id").alias("component")))
+                                                  F.coalesce("smallest", "least").alias("component")))
     return rows.drop("vector").join(result, ["key", "more"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

@@ -5,9 +5,8 @@ sorts a whole class in one task:
 
 * ranks within a class come from windows over (class, hash-prefix bucket)
   plus per-bucket offsets, which gives the exact class-wide rank;
-* exact nearest neighbours split each class into hash blocks and score every
-  (query block, candidate block) cell in its own task with NumPy, keeping
-  only a local top-k per query row;
+* nearest neighbours come from ``operators/neighbors.py``, which compares only
+  cells of a class that can hold one;
 * synthetic rows are generated from a distributed ``range`` and joined to
   their base rows, never exploded from one row per class.
 
@@ -19,17 +18,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adoptly.functions.metrics import bucketed_prefix_sum
-from adoptly.session import BROADCAST_ROW_LIMIT, checkpoint, input_path, stored_once
+from adoptly.operators.neighbors import CELL_ROWS, nearest_neighbors
+from adoptly.session import checkpoint, input_path, stored_once
 
 RANK_BUCKET_HEX = 3          # 4096 hash-prefix buckets per class for exact ranks
-NEIGHBOR_BLOCK_ROWS = 2048   # rows per block in the blocked neighbour search
 
 
 def hash_order(seed: int, *cols: str) -> Column:
@@ -94,92 +91,6 @@ def attach_weights(rows: DataFrame, weights: DataFrame, label: str, group: Seque
     return rows.join(F.broadcast(table), [*group, label], "left").fillna(1.0, [out])
 
 
-# ---- exact nearest neighbours within a class ----
-
-def _block_counts(df: DataFrame, group: list[str], block_rows: int) -> DataFrame:
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    n_groups = counts.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n_groups > BROADCAST_ROW_LIMIT:
-        raise ValueError("too many neighbour groups to plan blocks")
-    return F.broadcast(counts.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block_rows)).cast("int")))
-
-
-def exact_block_distances(qx: np.ndarray, cx: np.ndarray, k: int, self_pairs: np.ndarray) -> np.ndarray:
-    """q x c Euclidean distances, exact wherever they can reach a row's top k.
-
-    The norm expansion |q|^2 + |c|^2 - 2 q.c needs one q x c matrix, but its
-    rounding could reorder tied distances. Every pair within rounding reach
-    of a row's k-th smallest value is therefore recomputed from the
-    differences; the rest are left at the expansion (or inf for self pairs).
-    """
-    qn, cn = (qx * qx).sum(axis=1), (cx * cx).sum(axis=1)
-    sq = np.maximum(qn[:, None] + cn[None, :] - 2.0 * (qx @ cx.T), 0.0)
-    sq[self_pairs] = np.inf
-    kk = min(k, sq.shape[1]) - 1
-    kth = np.partition(sq, kk, axis=1)[:, kk]
-    tol = 1e-9 * (qn[:, None] + cn[None, :]) + 1e-12
-    rows, cols = np.nonzero((sq <= kth[:, None] + tol) & ~self_pairs)
-    for start in range(0, len(rows), 65536):
-        r, c = rows[start:start + 65536], cols[start:start + 65536]
-        d = qx[r] - cx[c]
-        sq[r, c] = (d * d).sum(axis=1)
-    return np.sqrt(sq)
-
-
-def _pandas_dtype(dt: T.DataType) -> str:
-    """Pandas dtype of an empty result column, so Arrow sees the declared type."""
-    return {T.IntegerType: "int32", T.LongType: "int64", T.DoubleType: "float64",
-            T.FloatType: "float32"}.get(type(dt), "object")
-
-
-def nearest_neighbors(df: DataFrame, id_col: str, vec: str, group: Sequence[str], k: int,
-                      block_rows: int = NEIGHBOR_BLOCK_ROWS) -> DataFrame:
-    """(group..., id, rank, neighbor, distance): the k nearest other rows of the same group.
-
-    Euclidean distance over the array column ``vec``; ties by neighbour id.
-    A row is never its own neighbour; a duplicate point at distance 0 is.
-    Exact: every candidate block is scored, each cell of (query block,
-    candidate block) in its own task, keeping a local top-k per query row.
-    """
-    group = list(group)
-    base = df.select(*group, F.col(id_col).cast("string").alias("_id"),
-                     F.col(vec).cast(T.ArrayType(T.DoubleType())).alias("_x"))
-    blocks = _block_counts(base, group, block_rows)
-    base = base.join(blocks.select(*group, "_nb"), group).withColumn(
-        "_blk", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-    query = base.select(*group, F.col("_blk").alias("_qb"),
-                        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_cb"), "_id", "_x")
-    # The candidate side gets its own column names, so the cogroup is not an ambiguous self-join.
-    cand = base.select(*[F.col(g).alias(f"_c_{g}") for g in group],
-                       F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_c_qb"),
-                       F.col("_blk").alias("_c_cb"), F.col("_id").alias("_cid"), F.col("_x").alias("_cx"))
-    keys = [*group, "_qb", "_cb"]
-    cand_keys = [f"_c_{g}" for g in group] + ["_c_qb", "_c_cb"]
-    out_schema = T.StructType([*[base.schema[g] for g in group],
-                               T.StructField("_id", T.StringType()), T.StructField("neighbor", T.StringType()),
-                               T.StructField("distance", T.DoubleType())])
-
-    def local_top_k(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({f.name: pd.Series([], dtype=_pandas_dtype(f.dataType)) for f in out_schema.fields})
-        qx, cx = np.stack(q["_x"].to_numpy()), np.stack(c["_cx"].to_numpy())
-        qid, cid = q["_id"].to_numpy(), c["_cid"].to_numpy()
-        dist = exact_block_distances(qx, cx, k, qid[:, None] == cid[None, :])
-        order = np.lexsort((np.broadcast_to(cid, dist.shape), dist), axis=1)[:, :k]
-        rows = np.repeat(np.arange(len(q)), order.shape[1])
-        cols = order.ravel()
-        d = dist[rows, cols]
-        keep = np.isfinite(d)
-        res = {g: np.repeat(q[g].to_numpy(), order.shape[1])[keep] for g in group}
-        res.update({"_id": qid[rows][keep], "neighbor": cid[cols][keep], "distance": d[keep]})
-        return pd.DataFrame(res)
-
-    local = query.groupBy(*keys).cogroup(cand.groupBy(*cand_keys)).applyInPandas(local_top_k, out_schema)
-    w = Window.partitionBy(*group, "_id").orderBy("distance", "neighbor")
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(*group, F.col("_id").alias(id_col), F.col("rank").cast("int"), "neighbor", "distance"))
-
-
 # ---- synthetic minority oversampling ----
 
 def smote_k(sizes: dict, k: int = 5) -> int:
@@ -196,7 +107,7 @@ def _unit(seed: int, *parts: Column) -> Column:
 
 
 def smote(rows: DataFrame, id_col: str, vec: str, label: str, seed: int = 42, k: int = 5,
-          block_rows: int = NEIGHBOR_BLOCK_ROWS) -> DataFrame:
+          cell_rows: int = CELL_ROWS) -> DataFrame:
     """Grow every smaller class to the majority size with x + u (y - x).
 
     x is a real row of the class drawn uniformly, y one of x's k nearest
@@ -236,7 +147,7 @@ def smote(rows: DataFrame, id_col: str, vec: str, label: str, seed: int = 42, k:
     syn = syn.withColumn("_u", _unit(seed, F.lit("u"), F.col(label), F.col("_j")))
     with_base = syn.join(ranked.select(label, "_idx", F.col(id_col).alias("_x_id"), F.col(vec).alias("_x")),
                          [label, "_idx"])
-    nbrs = nearest_neighbors(minority, id_col, vec, [label], kk, block_rows)
+    nbrs = nearest_neighbors(minority, id_col, vec, [label], kk, cell_rows)
     # A class with fewer than k other rows offers fewer neighbours; draw among those present.
     n_nbrs = nbrs.groupBy(label, id_col).agg(F.max("rank").alias("_have"))
     with_base = with_base.join(n_nbrs.withColumnRenamed(id_col, "_x_id"), [label, "_x_id"]).withColumn(

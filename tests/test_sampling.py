@@ -1,5 +1,4 @@
 import itertools
-import math
 
 import numpy as np
 import pytest
@@ -34,39 +33,6 @@ def test_weight_examples(spark):
     assert cus == {0: 5.0, 1: 1.0}
 
 
-def brute_neighbors(points, k):
-    out = {}
-    for pid, (lab, x) in points.items():
-        cands = [(math.dist(x, y), qid) for qid, (l2, y) in points.items() if l2 == lab and qid != pid]
-        out[pid] = [q for _, q in sorted(cands)[:k]]
-    return out
-
-
-@pytest.mark.parametrize("block_rows", [3, 2048])
-def test_neighbors_match_brute_force(spark, block_rows):
-    rng = np.random.default_rng(5)
-    points = {}
-    for i in range(60):
-        # Small integer grid: many exact ties and some duplicate points.
-        points[f"p{i:02d}"] = (int(i % 3), [float(v) for v in rng.integers(0, 4, 3)])
-    points["solo"] = (9, [1.0, 1.0, 1.0])
-    df = spark.createDataFrame([(k, v[0], v[1]) for k, v in points.items()], "PetID string, label int, x array<double>")
-    got = sampling.nearest_neighbors(df, "PetID", "x", ["label"], 4, block_rows).collect()
-    by_id = {}
-    for r in sorted(got, key=lambda r: (r.PetID, r.rank)):
-        by_id.setdefault(r.PetID, []).append(r.neighbor)
-    want = brute_neighbors(points, 4)
-    assert {k: v for k, v in want.items() if v} == by_id
-
-
-def test_exact_block_distances_resolve_ties():
-    q = np.array([[1e8, 0.0], [0.0, 0.0]])
-    c = np.array([[1e8 + 1, 0.0], [1e8 - 1, 0.0], [0.0, 3.0], [0.0, 3.0]])
-    d = sampling.exact_block_distances(q, c, 2, np.zeros((2, 4), dtype=bool))
-    assert d[0, 0] == d[0, 1] == 1.0
-    assert d[1, 2] == d[1, 3] == 3.0
-
-
 def test_smote_grows_every_smaller_class(spark):
     rng = np.random.default_rng(1)
     rows = []

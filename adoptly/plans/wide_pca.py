@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptly.plans.pca import Projection, component_signs, explained_variance, project, save_model
-from adoptly.session import checkpoint
+from adoptly.session import written
 
 EXTRA_DIRECTIONS = 16
 PASSES = 6
@@ -52,7 +52,11 @@ def _apply_covariance(rows: DataFrame, directions: np.ndarray) -> tuple[int, np.
 
 def fit_wide_pca(train: DataFrame, vec: str, k: int, out: str = "scores", seed: int = 42) -> PipelineModel:
     """The PCA of ``fit_pca`` for vectors too wide for it: the ``k`` strongest components, centred and unscaled, to within a small error."""
-    rows = checkpoint(train.select(vector_to_array(vec).alias("x")))
+    return _fit_arrays(written(train.select(vector_to_array(vec).alias("x"))), vec, k, out, seed)
+
+
+def _fit_arrays(rows: DataFrame, vec: str, k: int, out: str = "scores", seed: int = 42) -> PipelineModel:
+    """``fit_wide_pca`` on stored rows (x: array), which are read once per pass."""
     first = rows.first()
     if first is None:
         raise ValueError("no training rows to fit a PCA")
@@ -81,10 +85,11 @@ def compare_image_models(vectors: dict[str, DataFrame], path: str, sizes: tuple[
     """
     rows = []
     for backbone, table in vectors.items():
-        table = checkpoint(table)
-        model = fit_wide_pca(table.where("fit"), "embedding", max(sizes))
+        # Stored once, for the fit and the scores: the vectors take far more room than all else here.
+        table = written(table.select("PetID", "split", "fit", vector_to_array("embedding").alias("x")))
+        model = _fit_arrays(table.where("fit").select("x"), "embedding", max(sizes))
         save_model(model, f"{path}/models/{backbone}")
-        (project(model, table, "embedding").select("PetID", "split", vector_to_array("scores").alias("scores"))
+        (project(model, table.select("PetID", "split", array_to_vector("x").alias("embedding")), "embedding").select("PetID", "split", vector_to_array("scores").alias("scores"))
          .write.mode("overwrite").partitionBy("split").parquet(f"{path}/scores/backbone={backbone}"))
         shares = explained_variance(model)
         rows += [(backbone, size, model.stages[0].numInputs(), float(shares[:size].sum())) for size in sizes]

@@ -36,3 +36,10 @@ def test_comparison_saves_fits_and_scores(spark, tmp_path):
     kept = {(r.backbone, r.components): (r.dims, round(r.kept, 6)) for r in got}
     assert kept["a", 40] == (30, 1.0) and 0 < kept["a", 2][1] < 1 and kept["same", 2] == kept["same", 40] == (5, 0.0)
     assert spark.read.parquet(f"{tmp_path}/scores").groupBy("backbone").count().where("count = 60").count() == 2
+
+
+def test_vectors_of_a_model_are_stored_once(spark, tmp_path, monkeypatch):
+    stored, written = [], wide_pca.written
+    monkeypatch.setattr(wide_pca, "written", lambda df: stored.append(df) or written(df))
+    wide_pca.compare_image_models({"a": table(spark, np.random.default_rng(8).normal(size=(40, 12)))}, str(tmp_path), (2,))
+    assert len(stored) == 1
